@@ -11,8 +11,11 @@ row per partition, not one row per edge.  ``update(state, msg)`` gives the new
 state of a vertex that received a message.
 
 Rounds are synchronous: round 1 evaluates every edge, later rounds only the
-out-edges of vertices that received a message in the round before, and the
-loop ends when a round sends nothing or after ``max_iter`` rounds.
+out-edges of vertices whose state changed in the round before, and the loop
+ends when a round changes nothing or after ``max_iter`` rounds.  A vertex
+that receives a message which leaves its state as it was stays quiet, so a
+program may send unconditionally and let ``update`` discard what does not
+improve (``dst_state=False``), saving the join of the destination state.
 """
 
 from __future__ import annotations
@@ -111,4 +114,6 @@ def _round(state: DataFrame, edges: DataFrame, send: Column, merge: Merge, updat
     joined = state.select("id", "state").join(msgs, "id", "left")
     received = F.col("msg").isNotNull()
     new_state = F.when(received, update(F.col("state"), F.col("msg"))).otherwise(F.col("state"))
-    return joined.select("id", new_state.alias("state"), received.alias("active"))
+    return joined.select("id", new_state.alias("state"), F.col("state").alias("_old")).select(
+        "id", "state", (~F.col("state").eqNullSafe(F.col("_old"))).alias("active")
+    )

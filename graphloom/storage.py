@@ -125,6 +125,11 @@ class RoundStore:
         step = max(steps)
         return step, self.spark.read.parquet(steps[step])
 
+    def read_all(self) -> DataFrame:
+        """All completed snapshots scanned together (they must share a schema)."""
+        paths = [path for _, path in sorted(self.completed_steps().items())]
+        return self.spark.read.parquet(*paths)
+
     def load(self, step: int) -> DataFrame | None:
         path = self.completed_steps().get(step)
         return None if path is None else self.spark.read.parquet(path)
