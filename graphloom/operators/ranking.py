@@ -48,6 +48,23 @@ def top_k(scored: DataFrame, k: int, score: str = "pagerank", id_col: str = "id"
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, spread_by: list[str], spread: int = 32) -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, numbered by ``rank``.
+
+    Two stages so no group is sorted whole in one task: rows are first
+    ranked within (group, bucket), the bucket a hash of ``spread_by`` in
+    ``spread`` ways, keeping k per bucket; the final ranking per group then
+    sees at most ``k * spread`` rows.  The answer is exact: a row in the
+    group's top k is in its bucket's top k.
+    """
+    bucket = F.pmod(F.hash(*[F.col(c) for c in spread_by]), F.lit(spread))
+    staged = df.withColumn("_bucket", bucket)
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    kept = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return kept.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+
+
 def edge_shares(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """``(src, dst, share)`` with share = parallel edges / out-degree, and the vertex ids."""
     ids = graph.vertices.select("id")

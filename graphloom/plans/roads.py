@@ -16,7 +16,7 @@ from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
 from graphloom.operators import components, paths, propagation
 from graphloom.operators.messaging import pregel
-from graphloom.sources import tables
+from graphloom.sources import tables, tsv
 
 log = logging.getLogger(__name__)
 
@@ -379,11 +379,15 @@ def road_cost_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE
         cost_report_lines(costs, names, _source_name(places, source)), "id"
     ).select("id", "name", "cost", "report")
     written = spark.read.parquet(tables.publish_table(spark, table, work_dir, "costs"))
-    for row in written.orderBy("id").select("report").toLocalIterator():
-        log.debug("%s", row["report"])
+    publish_report(spark, written, f"{work_dir}/report")
     return written
 
 
+def publish_report(spark: SparkSession, table: DataFrame, folder: str) -> str:
+    """Write the report lines as text in ascending id order (a distributed range sort)."""
+    return tsv.publish_text(spark, table.orderBy("id").select(F.col("report").alias("line")), folder)
+
+
 def road_route_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE, work_dir: str | None = None) -> DataFrame:
     """Validate roads, find every cheapest route from ``source``, write routes and report lines."""
     work_dir = work_dir or storage.new_work_dir(spark, "road-route")
@@ -398,8 +402,7 @@ def road_route_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURC
     lines = path_report_lines(routes, names, _source_name(places, source))
     table = routes.join(lines, "id").select("id", "cost", "hops", "predecessor", "path", "report")
     written = spark.read.parquet(tables.publish_table(spark, table, work_dir, "routes"))
-    for row in written.orderBy("id").select("report").toLocalIterator():
-        log.debug("%s", row["report"])
+    publish_report(spark, written, f"{work_dir}/report")
     return written
 
 

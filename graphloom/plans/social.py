@@ -298,8 +298,6 @@ def friend_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Data
     hub's skewed partition), counted per candidate pair with map-side
     combining, filtered against every existing tie, then ranked per person.
     """
-    from pyspark.sql import Window
-
     ties = known_ties(spark, folder)
     friends = undirected_simple_edges(ties.where(folded(F.col("relationship")) == "friend"))
     pairs = (
@@ -314,12 +312,9 @@ def friend_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Data
         F.col("src").alias("person_id"), F.col("dst").alias("candidate")
     )
     open_pairs = pairs.join(tied, ["person_id", "candidate"], "left_anti")
-    order = Window.partitionBy("person_id").orderBy(F.col("common").desc(), F.col("candidate"))
-    return (
-        open_pairs.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("person_id", "rank", "candidate", "common")
-    )
+    order = [F.col("common").desc(), F.col("candidate")]
+    best = ranking.top_k_per_group(open_pairs, ["person_id"], order, k, spread_by=["candidate"])
+    return best.select("person_id", "rank", "candidate", "common")
 
 
 FRIEND_RECOMMENDATIONS_SQL = _SIMPLE_SQL + """
