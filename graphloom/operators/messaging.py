@@ -66,12 +66,14 @@ def pregel(
     join per round when the program only compares after merging.
 
     Each round's state is written through ``store`` (a fresh folder under the
-    shared checkpoint root by default).  Pointing ``store`` at the folder of a
+    shared checkpoint root by default), bucketed on ``id``, and the edges once,
+    bucketed on ``src``: the join of active sources to their out-edges then
+    needs no shuffle of the edge table, whatever its size.  Pointing ``store`` at the folder of a
     stopped run resumes after its last completed round with the same result.
     """
     spark: SparkSession = graph.vertices.sparkSession
     if store is None:
-        store = storage.RoundStore(spark, storage.new_work_dir(spark, "pregel"))
+        store = storage.RoundStore(spark, storage.new_work_dir(spark, "pregel"), bucket_by="id")
     edge_cols = graph.edges.columns
     edges = storage.materialize(
         spark,
@@ -80,6 +82,7 @@ def pregel(
         ),
         "edges",
         store.folder,
+        bucket_by="_esrc" if store.bucket_by else None,
     )
     resumed = store.latest()
     if resumed is None:

@@ -12,10 +12,13 @@ held by a vertex without out-edges is lost each round and restored only by
 the final rescale.  Edges to or from unknown ids are dropped first.
 
 Plan per round: the edge shares ``(src, dst, share)`` are computed once and
-written as Parquet; each round joins them to the previous ranks on ``src``
-(broadcast while the rank file is small, a sort-merge join beyond that) and
-sums by ``dst``, which Spark pre-aggregates on the map side, so an article
-receiving a tenth of all links costs one partial sum per partition.
+written bucketed on ``src``; each round's ranks are written bucketed on
+``id`` into the same number of buckets.  The join of shares to ranks is then
+a broadcast while the rank file is small and, beyond that, a sort-merge join
+with no exchange on either side, so the edge table never crosses the network
+after the first write.  Contributions are summed by ``dst`` with map-side
+combining, so an article receiving a tenth of all links costs one partial
+sum per partition.
 """
 
 from __future__ import annotations
@@ -111,9 +114,9 @@ class PageRankRun:
     def __post_init__(self) -> None:
         spark: SparkSession = self.graph.vertices.sparkSession
         if self.store is None:
-            self.store = storage.RoundStore(spark, storage.new_work_dir(spark, "pagerank"))
+            self.store = storage.RoundStore(spark, storage.new_work_dir(spark, "pagerank"), bucket_by="id")
         shares, ids = edge_shares(self.graph)
-        self.shares = storage.materialize(spark, shares, "shares", self.store.folder)
+        self.shares = storage.materialize(spark, shares, "shares", self.store.folder, bucket_by="src")
         self.ids = ids
 
     def rounds(self, max_iter: int) -> Iterator[tuple[int, DataFrame]]:

@@ -74,6 +74,39 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets for co-partitioned loop tables: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _table_name() -> str:
+    return f"graphloom_{uuid.uuid4().hex[:16]}"
+
+
+def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> tuple[DataFrame, str]:
+    """Write ``df`` hash-bucketed on ``key`` at ``path``; return a scan of it and its table name.
+
+    The files are registered as an external table only so that scans know
+    their bucketing: a join of two tables bucketed on the join keys into the
+    same number of buckets needs no shuffle on either side.
+    """
+    name = _table_name()
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name), name
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> tuple[DataFrame, str]:
+    """Register existing bucketed files (from an earlier run) and scan them."""
+    name = _table_name()
+    spark.sql(f"CREATE TABLE {name} USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name), name
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Drop a registration made here; the files of an external table stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class RoundStore:
     """Numbered snapshots of a DataFrame in one folder.
 
@@ -85,24 +118,41 @@ class RoundStore:
     deleted, and only once ``keep`` newer ones exist.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 2):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 2, bucket_by: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keep = keep
-        self._written: list[str] = []
+        self.bucket_by = bucket_by
+        self.buckets = bucket_count(spark) if bucket_by else 0
+        self._written: list[tuple[str, str | None]] = []
+
+    def bucketed_like(self, folder: str) -> "RoundStore":
+        """Another store in ``folder`` with the same bucketing."""
+        return RoundStore(self.spark, folder, self.keep, self.bucket_by)
 
     def save(self, df: DataFrame, step: int) -> DataFrame:
         path = f"{self.folder}/step={step:06d}.{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        self._written.append(path)
+        if self.bucket_by:
+            scan, name = write_bucketed(self.spark, df, path, self.bucket_by, self.buckets)
+        else:
+            df.write.parquet(path)
+            scan, name = self.spark.read.parquet(path), None
+        self._written.append((path, name))
         self._prune()
-        return self.spark.read.parquet(path)
+        return scan
+
+    def _open(self, path: str) -> DataFrame:
+        if not self.bucket_by:
+            return self.spark.read.parquet(path)
+        return read_bucketed(self.spark, path, self.bucket_by, self.buckets)[0]
 
     def _prune(self) -> None:
         if self.keep is None:
             return
         while len(self._written) > self.keep:
-            old = self._written.pop(0)
+            old, name = self._written.pop(0)
+            if name:
+                forget_table(self.spark, name)
             fs, jpath = _fs(self.spark, old)
             fs.delete(jpath, True)
 
@@ -123,7 +173,7 @@ class RoundStore:
         if not steps:
             return None
         step = max(steps)
-        return step, self.spark.read.parquet(steps[step])
+        return step, self._open(steps[step])
 
     def read_all(self) -> DataFrame:
         """All completed snapshots scanned together (they must share a schema)."""
@@ -132,15 +182,20 @@ class RoundStore:
 
     def load(self, step: int) -> DataFrame | None:
         path = self.completed_steps().get(step)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self._open(path)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None, bucket_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return a scan of it.
 
     Used for inputs a loop reads every round (edge tables, weights): the loop
     then re-reads measured files instead of recomputing a join per round.
+    With ``bucket_by`` the files are bucketed on that column, so joining them
+    each round to state bucketed the same way moves no edge across the
+    network.
     """
     path = f"{folder or new_work_dir(spark, name)}/{name}.{uuid.uuid4().hex[:8]}"
+    if bucket_by:
+        return write_bucketed(spark, df, path, bucket_by, bucket_count(spark))[0]
     df.write.parquet(path)
     return spark.read.parquet(path)
