@@ -241,3 +241,29 @@ def pagerank_after_events(spark: SparkSession, folder: str, k: int = 10, iterati
     vertices = wiki_ids.unionByName(ends).distinct()
     scores = ranking.pagerank(Graph(vertices, present), iterations)
     return ranking.top_k(scores, k).select("rank", "id", "pagerank")
+
+
+PAGERANK_AFTER_EVENTS_SQL = LINK_EVENT_MERGE_SQL.replace("WITH first AS", "WITH RECURSIVE first AS", 1).replace(
+    """SELECT src, dst, 'export' AS origin FROM base""",
+    """, present AS (
+SELECT src, dst FROM base""",
+).replace(
+    """SELECT src, dst, 'event' FROM decide WHERE op_norm = 'add'""",
+    """SELECT src, dst FROM decide WHERE op_norm = 'add')
+, pv AS (SELECT CAST(id AS BIGINT) AS id FROM v WHERE regexp_full_match(id, '[0-9]+')
+         UNION SELECT src FROM present UNION SELECT dst FROM present)
+, deg AS (SELECT src, count(*) AS d FROM present GROUP BY src)
+, sh AS (SELECT p.src, p.dst, 1.0 / deg.d AS share FROM present p JOIN deg USING (src))
+, pr(i, id, r) AS (
+  SELECT 0, id, 1.0::DOUBLE FROM pv
+  UNION ALL
+  SELECT i + 1, id, 0.15 + 0.85 * sum(c) FROM (
+    SELECT pr.i, sh.dst AS id, pr.r * sh.share AS c FROM pr JOIN sh ON pr.id = sh.src WHERE pr.i < 10
+    UNION ALL
+    SELECT pr.i, pr.id, 0.0 FROM pr WHERE pr.i < 10
+  ) GROUP BY i, id
+)
+, scored AS (SELECT id, r * (SELECT count(*) FROM pv) / (SELECT sum(r) FROM pr WHERE i = 10) AS pagerank FROM pr WHERE i = 10)
+SELECT CAST(row_number() OVER (ORDER BY round(pagerank, 9) DESC, id) AS INTEGER) AS rank, id, pagerank
+FROM scored ORDER BY round(pagerank, 9) DESC, id LIMIT 10""",
+)

@@ -372,7 +372,7 @@ def road_cost_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE
     problems = spark.read.parquet(tables.publish_table(spark, road_problems(places, roads), work_dir, "invalid_roads"))
     log.info("invalid roads set aside: %d", problems.count())
     g = valid_road_graph(places, roads)
-    store = storage.RoundStore(spark, f"{work_dir}/rounds")
+    store = storage.RoundStore(spark, f"{work_dir}/rounds", bucket_by="id")
     costs = paths.shortest_path_costs(g, source, store=store)
     names = place_vertices(places)
     table = costs.join(names.select("id", "name"), "id").join(
@@ -395,7 +395,7 @@ def road_route_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURC
     problems = spark.read.parquet(tables.publish_table(spark, road_problems(places, roads), work_dir, "invalid_roads"))
     log.info("invalid roads set aside: %d", problems.count())
     g = valid_road_graph(places, roads)
-    tree = paths.shortest_path_tree(g, source, store=storage.RoundStore(spark, f"{work_dir}/rounds"))
+    tree = paths.shortest_path_tree(g, source, store=storage.RoundStore(spark, f"{work_dir}/rounds", bucket_by="id"))
     tree = storage.materialize(spark, tree, "tree", work_dir)
     names = g.vertices.select("id", "name")
     routes = tree.join(paths.paths_from_tree(tree, names, storage.RoundStore(spark, f"{work_dir}/doubling")), "id")
@@ -503,6 +503,9 @@ SELECT p.place_id AS id, b.city, b.cost FROM places p LEFT JOIN best b ON b.id =
 """
 
 
+ROAD_PROGRAM_SQL = _TREE_CTES_SQL + "SELECT id, cost, hops FROM tree"
+
+
 def road_program(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE) -> DataFrame:
     """A vertex program run through the generic loop: hop count and cheapest cost together.
 

@@ -367,6 +367,23 @@ def communities(spark: SparkSession, folder: str, rounds: int = 5) -> DataFrame:
     return structure.label_propagation(v, e, rounds).select(F.col("id").alias("person_id"), F.col("label").alias("community"))
 
 
+COMMUNITIES_SQL = _SIMPLE_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, lab(i, id, label) AS (
+  SELECT 0, person_id, person_id FROM people
+  UNION ALL
+  SELECT i, id, label FROM (
+    SELECT i, id, label, row_number() OVER (PARTITION BY id ORDER BY n DESC, label) AS rk FROM (
+      SELECT l.i + 1 AS i, u.src AS id, l.label, count(*) AS n FROM lab l JOIN u ON u.dst = l.id
+      WHERE l.i < 5 GROUP BY l.i, u.src, l.label
+      UNION ALL
+      SELECT l.i + 1, l.id, l.label, 1 FROM lab l WHERE l.i < 5 AND l.id NOT IN (SELECT src FROM u)
+    )
+  ) WHERE rk = 1
+)
+SELECT id AS person_id, label AS community FROM lab WHERE i = 5
+"""
+
+
 def person_cores(spark: SparkSession, folder: str) -> DataFrame:
     v, e = simple_graph(spark, folder)
     return structure.core_numbers(v, e).withColumnRenamed("id", "person_id")
