@@ -255,8 +255,10 @@ def load_wiki_graph(spark: SparkSession, folder: str, out_dir: str | None = None
     """Build the wiki graph, publish its tables and the quarantined lines.
 
     Writes ``vertices``, ``edges`` and ``malformed`` (lines without a tab with
-    their file name) under ``out_dir``; logs the count of link lines dropped
-    for an unknown endpoint.  Returns the graph over the written tables.
+    their file name) under ``out_dir``; the edges are filtered against the
+    written vertex table, so the grouping of article lines runs once.  Logs
+    the count of link lines dropped for an unknown endpoint.  Returns the
+    graph over the written tables.
     """
     out_dir = out_dir or storage.new_work_dir(spark, "wiki-graph")
     wg = wiki_graph(spark, folder)
@@ -267,9 +269,10 @@ def load_wiki_graph(spark: SparkSession, folder: str, out_dir: str | None = None
     paths = {
         "malformed": tables.publish_table(spark, malformed, out_dir, "malformed"),
         "vertices": tables.publish_table(spark, wg.vertices, out_dir, "vertices"),
-        "edges": tables.publish_table(spark, wg.edges, out_dir, "edges"),
     }
-    written = Graph(spark.read.parquet(paths["vertices"]), spark.read.parquet(paths["edges"]))
+    vertices = spark.read.parquet(paths["vertices"])
+    paths["edges"] = tables.publish_table(spark, known_edges(vertices, wg.links.rows), out_dir, "edges")
+    written = Graph(vertices, spark.read.parquet(paths["edges"]))
     usable = wg.links.rows.count()
     kept = written.edges.count()
     log.info("link lines dropped for an unknown endpoint: %d", usable - kept)

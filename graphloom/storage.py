@@ -98,7 +98,10 @@ def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buck
 def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> tuple[DataFrame, str]:
     """Register existing bucketed files (from an earlier run) and scan them."""
     name = _table_name()
-    spark.sql(f"CREATE TABLE {name} USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
     return spark.table(name), name
 
 

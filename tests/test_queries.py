@@ -321,3 +321,18 @@ def test_tie_classifier_beats_the_majority(spark, medium):
     common = max(counts, key=counts.get)
     majority = sum(r["truth"] == common for r in pred) / len(pred)
     assert accuracy > majority
+
+
+def test_duplicate_titles_equal_a_plain_python_grouping(spark, odd):
+    import re
+    import unicodedata
+
+    vertices, _ = brute.wiki(odd)
+    groups = defaultdict(list)
+    for ident, title in vertices.items():
+        norm = unicodedata.normalize("NFC", re.sub(r"\s+", " ", title.replace("_", " ")).strip()).casefold()
+        if norm:
+            groups[norm].append(ident)
+    expect = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
+    got = {r["norm"]: r["ids"] for r in wiki.duplicate_titles(spark, odd).collect()}
+    assert got == expect
