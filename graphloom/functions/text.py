@@ -18,25 +18,24 @@ def folded(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
-def _title_keys(titles: pd.Series) -> pd.Series:
-    def key(text):
-        if text is None:
-            return None
-        spaced = _SPACE_RUN.sub(" ", text.replace("_", " ")).strip()
-        return unicodedata.normalize("NFC", spaced).casefold()
-
-    return titles.map(key)
-
-
-_title_key_udf = F.pandas_udf(_title_keys, StringType())
-
-
 def title_key(title: Column) -> Column:
     """Matching key for titles: underscores as spaces, runs of Unicode white space
     collapsed to one space and trimmed, NFC-normalised, then case-folded.
 
     Spark SQL has neither NFC normalisation nor full case folding, so this one
     step runs in an Arrow-batched pandas UDF; everything around it stays in
-    the JVM.
+    the JVM.  The function is built here so that it travels to the Python
+    workers by value and needs no import of this package there.
     """
-    return _title_key_udf(title)
+    space_run = _SPACE_RUN
+
+    def keys(titles: pd.Series) -> pd.Series:
+        def key(text):
+            if text is None:
+                return None
+            spaced = space_run.sub(" ", text.replace("_", " ")).strip()
+            return unicodedata.normalize("NFC", spaced).casefold()
+
+        return titles.map(key)
+
+    return F.pandas_udf(keys, StringType())(title)
