@@ -31,13 +31,51 @@ def _min_label(vertices: DataFrame, edges: DataFrame, store: storage.RoundStore
 def weakly_connected_components(graph: Graph, edges_are_symmetric: bool = False) -> DataFrame:
     """``(id, component, size)`` with edge direction ignored.
 
-    Minimum-label propagation over both directions of every edge; each round
-    only vertices whose label just dropped send, so the work shrinks as
-    labels settle.
+    Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
+    over canonical pairs ``(lo, hi)``, ``lo < hi``.  Both steps first take,
+    per vertex, the smallest neighbour below it (one hash aggregate), then
+    rewire every pair to that minimum with one join:
+
+    - large-star replaces each pair (lo, hi) by (m(lo), hi);
+    - small-star replaces each pair (lo, hi) by (m(hi), lo) and adds
+      (m(hi), hi).
+
+    The pairs collapse into one star per component, centred on its smallest
+    id, within O(log^2 n) rounds whatever the diameter, where label
+    propagation needs one round per hop of the longest shortest path.
     """
-    edges = graph.edges.select("src", "dst") if edges_are_symmetric else undirected_simple_edges(graph.edges)
-    labels = _min_label(graph.vertices, edges)
-    return with_sizes(labels.withColumnRenamed("label", "component"))
+    spark = graph.vertices.sparkSession
+    store = storage.RoundStore(spark, storage.new_work_dir(spark, "wcc"))
+    ends = graph.edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    pairs = store.save(
+        ends.select(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).distinct(), 0
+    )
+    step = 0
+    while True:
+        m = pairs.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
+        large = pairs.join(m, "lo", "left").select(F.coalesce("m", "lo").alias("lo"), "hi").distinct()
+        m = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        joined = large.join(m, "hi")
+        small = (
+            joined.where(F.col("m") < F.col("lo")).select(F.col("m").alias("lo"), F.col("lo").alias("hi"))
+            .unionByName(joined.select(F.col("m").alias("lo"), "hi"))
+            .distinct()
+        )
+        step += 1
+        pairs = store.save(small, step)
+        if _is_star_forest(pairs):
+            break
+    centre = pairs.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("c"))
+    labels = graph.vertices.select("id").join(centre, "id", "left").select("id", F.coalesce("c", "id").alias("component"))
+    return with_sizes(labels)
+
+
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when every pair hangs off a centre: no centre is itself a leaf and
+    no leaf has two centres, which is the fixed point of both star steps."""
+    leaf_twice = pairs.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col("hi").alias("v"))
+    centre_is_leaf = pairs.select(F.col("lo").alias("v")).join(pairs.select(F.col("hi").alias("v")), "v", "left_semi")
+    return leaf_twice.unionByName(centre_is_leaf).limit(1).count() == 0
 
 
 def with_sizes(components: DataFrame) -> DataFrame:

@@ -67,3 +67,18 @@ def test_round_time_stays_flat_on_a_long_chain(spark):
     gaps = [b - a for a, b in zip(stamps, stamps[1:])]
     early, late = sorted(gaps[2:12])[5], sorted(gaps[-10:])[5]
     assert late < 3 * early + 0.5
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    import random
+
+    from graphloom.operators import components
+
+    order = list(range(60))
+    random.Random(4).shuffle(order)
+    edges = [(order[i], order[i + 1], 1) for i in range(59)] + [(100, 101, 1)]
+    vertices = spark.createDataFrame([(i,) for i in order + [100, 101, 102]], "id long")
+    g = Graph(vertices, spark.createDataFrame(edges, "src long, dst long, weight long"))
+    got = {r["id"]: (r["component"], r["size"]) for r in components.weakly_connected_components(g).collect()}
+    assert all(got[i] == (0, 60) for i in order)
+    assert got[100] == got[101] == (100, 2) and got[102] == (102, 1)
