@@ -12,11 +12,12 @@ held by a vertex without out-edges is lost each round and restored only by
 the final rescale.  Edges to or from unknown ids are dropped first.
 
 Plan per round: the edge shares ``(src, dst, share)`` are computed once and
-written bucketed on ``src``; each round's ranks are written bucketed on
-``id`` into the same number of buckets.  The join of shares to ranks is then
-a broadcast while the rank file is small and, beyond that, a sort-merge join
-with no exchange on either side, so the edge table never crosses the network
-after the first write.  Contributions are summed by ``dst`` with map-side
+written as Parquet.  While the rank vector is within the broadcast limit the
+join of shares to ranks is a broadcast; beyond it, the shares are written
+bucketed on ``src`` and each round's ranks bucketed on ``id`` into the same
+number of buckets, so the join is a sort-merge join with no exchange on
+either side and the edge table never crosses the network after its first
+write.  Contributions are summed by ``dst`` with map-side
 combining, so an article receiving a tenth of all links costs one partial
 sum per partition.
 """
@@ -108,16 +109,15 @@ class PageRankRun:
     reset: float = 0.15
     store: storage.RoundStore | None = None
     initial: DataFrame | None = None
-    shares: DataFrame = field(init=False)
+    shares: DataFrame | None = field(init=False)
     ids: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
         spark: SparkSession = self.graph.vertices.sparkSession
         if self.store is None:
             self.store = storage.RoundStore(spark, storage.new_work_dir(spark, "pagerank"), bucket_by="id")
-        shares, ids = edge_shares(self.graph)
-        self.shares = storage.materialize(spark, shares, "shares", self.store.folder, bucket_by="src")
-        self.ids = ids
+        self._shares, self.ids = edge_shares(self.graph)
+        self.shares = None
 
     def rounds(self, max_iter: int) -> Iterator[tuple[int, DataFrame]]:
         """Yield ``(n, ranks after n rounds)`` for n = 1..max_iter, resuming if possible."""
@@ -132,6 +132,11 @@ class PageRankRun:
             n, ranks = 0, self.store.save(start, 0)
         else:
             n, ranks = resumed
+        spark = self.graph.vertices.sparkSession
+        self.shares = storage.materialize(
+            spark, self._shares, "shares", self.store.folder, bucket_by="src" if self.store.bucketing else None
+        )
+        if resumed is not None:
             for done in range(1, n + 1):
                 previous = self.store.load(done)
                 if previous is not None:

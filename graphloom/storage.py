@@ -79,6 +79,20 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast-join size limit in bytes (negative when disabled)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
+    if raw.startswith("-"):
+        return -1
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(raw))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on storage under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def _table_name() -> str:
     return f"graphloom_{uuid.uuid4().hex[:16]}"
 
@@ -113,6 +127,10 @@ def forget_table(spark: SparkSession, name: str) -> None:
 class RoundStore:
     """Numbered snapshots of a DataFrame in one folder.
 
+    With ``bucket_by``, snapshots too large to broadcast are written bucketed
+    on that column (into the session's shuffle partition count), so a loop
+    joining them to edges bucketed the same way shuffles neither side.
+
     ``save(df, step)`` writes the snapshot and returns a DataFrame that scans
     it; ``latest()`` finds the highest completed step, so a rerun pointed at the
     same folder resumes where the last run stopped.  Each save goes to its own
@@ -127,27 +145,36 @@ class RoundStore:
         self.keep = keep
         self.bucket_by = bucket_by
         self.buckets = bucket_count(spark) if bucket_by else 0
+        self.bucketing: bool | None = None if bucket_by else False
         self._written: list[tuple[str, str | None]] = []
 
-    def bucketed_like(self, folder: str) -> "RoundStore":
-        """Another store in ``folder`` with the same bucketing."""
-        return RoundStore(self.spark, folder, self.keep, self.bucket_by)
-
     def save(self, df: DataFrame, step: int) -> DataFrame:
+        """Write a snapshot; with ``bucket_by``, the first one decides the layout.
+
+        The first snapshot is written plainly and measured.  If it is within
+        the session's broadcast limit, joins against it will broadcast and
+        bucketing would only add work, so later snapshots stay plain;
+        otherwise they are bucketed on ``bucket_by`` (see ``bucketing``).
+        """
         path = f"{self.folder}/step={step:06d}.{uuid.uuid4().hex[:8]}"
-        if self.bucket_by:
+        if self.bucketing:
             scan, name = write_bucketed(self.spark, df, path, self.bucket_by, self.buckets)
         else:
             df.write.parquet(path)
             scan, name = self.spark.read.parquet(path), None
+            self._decide(path)
         self._written.append((path, name))
         self._prune()
         return scan
 
+    def _decide(self, path: str) -> None:
+        if self.bucketing is None:
+            limit = broadcast_threshold(self.spark)
+            self.bucketing = limit < 0 or stored_bytes(self.spark, path) > limit
+
     def _open(self, path: str) -> DataFrame:
-        if not self.bucket_by:
-            return self.spark.read.parquet(path)
-        return read_bucketed(self.spark, path, self.bucket_by, self.buckets)[0]
+        self._decide(path)
+        return self.spark.read.parquet(path)
 
     def _prune(self) -> None:
         if self.keep is None:

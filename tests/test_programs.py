@@ -218,3 +218,18 @@ def test_personalized_pagerank_mass_stays_below_one(spark):
     assert 0 < total <= 1 + 1e-12
     assert all(0 < r["score"] <= 1 for r in scores)
     assert "g" not in {r["id"] for r in scores}
+
+
+def test_bucketed_rounds_give_the_same_answers(spark):
+    # With broadcasts disabled every loop writes bucketed edges and state.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = _as_dict(paths.shortest_path_tree(_f2(spark), 1))
+        assert {k: (r["cost"], r["hops"], r["predecessor"]) for k, r in tree.items()}[4] == (9, 3, 5)
+        scores = {r["id"]: r["pagerank"] for r in ranking.pagerank(_social(spark), 10).collect()}
+        assert scores["b"] == pytest.approx(2.702522, abs=1e-6)
+        found = ranking.stable_rank_iterations(_social(spark), k=10)
+        assert found.iterations == 13
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
