@@ -336,3 +336,38 @@ def test_duplicate_titles_equal_a_plain_python_grouping(spark, odd):
     expect = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
     got = {r["norm"]: r["ids"] for r in wiki.duplicate_titles(spark, odd).collect()}
     assert got == expect
+
+
+def test_link_suggestions_are_unlinked_two_hop_pairs(spark, small):
+    _, edges = brute.wiki(small)
+    import re
+
+    digits = [(int(s), int(d)) for s, d in edges if re.fullmatch("[0-9]+", s) and re.fullmatch("[0-9]+", d)]
+    linked = set(digits)
+    out = defaultdict(set)
+    for s, d in digits:
+        if s != d:
+            out[s].add(d)
+    rows = learning.link_prediction(spark, small).collect()
+    assert rows
+    per_src = defaultdict(list)
+    for r in rows:
+        assert (r["src"], r["dst"]) not in linked and r["src"] != r["dst"]
+        assert any(r["dst"] in out[w] for w in out[r["src"]])
+        assert 0.0 <= r["score"] <= 1.0
+        per_src[r["src"]].append(r["rank"])
+    assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10 for ranks in per_src.values())
+
+
+def test_refreshed_pagerank_covers_the_merged_graph(spark, small):
+    from graphloom.streaming import link_stream
+
+    scores = {r["id"]: r["pagerank"] for r in link_stream.streaming_pagerank_refresh(spark, small).collect()}
+    present = link_log.link_event_merge(spark, small).collect()
+    import re
+
+    ids = {int(i) for i in brute.wiki(small)[0] if re.fullmatch("[0-9]+", i)}
+    ids |= {r["src"] for r in present} | {r["dst"] for r in present}
+    assert set(scores) == ids
+    assert all(v > 0 for v in scores.values())
+    assert sum(scores.values()) == pytest.approx(len(ids))
