@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom import storage
-from graphloom.graph import Graph, undirected_simple_edges
+from graphloom.graph import Graph
 from graphloom.operators.messaging import pregel
 
 
@@ -28,7 +28,7 @@ def _min_label(vertices: DataFrame, edges: DataFrame, store: storage.RoundStore
     return state.select("id", F.col("state").alias("label"))
 
 
-def weakly_connected_components(graph: Graph, edges_are_symmetric: bool = False) -> DataFrame:
+def weakly_connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)`` with edge direction ignored.
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)

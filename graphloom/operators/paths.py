@@ -63,10 +63,6 @@ def shortest_path_costs(graph: Graph, source, weight: str = "weight", check: boo
     return state.select("id", F.col("state").alias("cost"))
 
 
-def _pack(cost: Column, hops: Column) -> Column:
-    return cost.cast(_PACKED) * F.lit(_HOPS_SPAN).cast(_PACKED) + hops.cast(_PACKED)
-
-
 def shortest_path_tree(
     graph: Graph, source, weight: str = "weight", check: bool = True, store: storage.RoundStore | None = None
 ) -> DataFrame:

@@ -435,7 +435,7 @@ FROM scored ORDER BY round(pagerank, 9) DESC, id LIMIT 20
 
 def social_components(spark: SparkSession, folder: str) -> DataFrame:
     v, e = simple_graph(spark, folder)
-    return components.weakly_connected_components(Graph(v, e), edges_are_symmetric=True).withColumnRenamed("id", "person_id")
+    return components.weakly_connected_components(Graph(v, e)).withColumnRenamed("id", "person_id")
 
 
 SOCIAL_COMPONENTS_SQL = _SIMPLE_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
