@@ -371,3 +371,26 @@ def test_refreshed_pagerank_covers_the_merged_graph(spark, small):
     assert set(scores) == ids
     assert all(v > 0 for v in scores.values())
     assert sum(scores.values()) == pytest.approx(len(ids))
+
+
+def test_hub_and_authority_scores_equal_power_iteration(spark, small):
+    import numpy as np
+
+    vertices, edges = brute.wiki(small)
+    order = sorted(vertices)
+    index = {v: i for i, v in enumerate(order)}
+    a = np.zeros((len(order), len(order)))
+    for s, d in set(edges):
+        if s != d:
+            a[index[s], index[d]] = 1.0
+    hub = np.ones(len(order))
+    for _ in range(20):
+        auth = a.T @ hub
+        auth /= np.linalg.norm(auth) or 1.0
+        hub = a @ auth
+        hub /= np.linalg.norm(hub) or 1.0
+    got = {r["id"]: r for r in wiki_rank.hub_and_authority_scores(spark, small).collect()}
+    assert set(got) == set(order)
+    for v in order:
+        assert got[v]["hub"] == pytest.approx(hub[index[v]], abs=1e-9)
+        assert got[v]["authority"] == pytest.approx(auth[index[v]], abs=1e-9)
