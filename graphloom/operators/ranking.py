@@ -303,7 +303,9 @@ def hits(graph: Graph, max_iter: int = 20, store: storage.RoundStore | None = No
     A page's authority is the sum of the hub scores of the pages linking to
     it; its hub score is the sum of the authorities it links to.  Each round
     computes authorities from the previous hubs, then hubs from those
-    authorities, and scales both vectors to unit length.  The link structure
+    authorities, and scales both vectors to unit length.  Hubs computed from
+    unscaled authorities differ only by a constant factor, so each round
+    writes both raw vectors once and takes both lengths in one aggregate.  The link structure
     counts each (src, dst) pair once and ignores self-links; starting hubs
     are all 1.  Sums are aggregated by key with map-side combining, and the
     two vector lengths are one small aggregate per round.
@@ -318,16 +320,16 @@ def hits(graph: Graph, max_iter: int = 20, store: storage.RoundStore | None = No
         store.folder,
     )
     state = store.save(ids.select("id", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority")), 0)
+    h_len, a_len = 1.0, 1.0
     for n in range(1, max_iter + 1):
+        hub_now = state.select(F.col("id").alias("src"), (F.col("hub") / F.lit(h_len)).alias("hub"))
         auth = (
-            links.join(state.select(F.col("id").alias("src"), "hub"), "src")
+            links.join(hub_now, "src")
             .select(F.col("dst").alias("id"), F.col("hub").alias("x"))
             .unionByName(ids.select("id", F.lit(0.0).alias("x")))
             .groupBy("id")
             .agg(F.sum("x").alias("authority"))
         )
-        auth = store.save(auth, 2 * n - 1)
-        a_len = auth.agg(F.sqrt(F.sum(F.col("authority") * F.col("authority")))).first()[0] or 1.0
         hub = (
             links.join(auth.select(F.col("id").alias("dst"), "authority"), "dst")
             .select(F.col("src").alias("id"), F.col("authority").alias("x"))
@@ -335,8 +337,11 @@ def hits(graph: Graph, max_iter: int = 20, store: storage.RoundStore | None = No
             .groupBy("id")
             .agg(F.sum("x").alias("hub"))
         )
-        joined = hub.join(auth, "id").select("id", "hub", (F.col("authority") / F.lit(a_len)).alias("authority"))
-        state = store.save(joined, 2 * n)
-        h_len = state.agg(F.sqrt(F.sum(F.col("hub") * F.col("hub")))).first()[0] or 1.0
-        state = state.select("id", (F.col("hub") / F.lit(h_len)).alias("hub"), "authority")
+        state = store.save(hub.join(auth, "id"), n)
+        lengths = state.agg(
+            F.sqrt(F.sum(F.col("hub") * F.col("hub"))).alias("h"),
+            F.sqrt(F.sum(F.col("authority") * F.col("authority"))).alias("a"),
+        ).first()
+        h_len, a_len = lengths["h"] or 1.0, lengths["a"] or 1.0
+    state = state.select("id", (F.col("hub") / F.lit(h_len)).alias("hub"), (F.col("authority") / F.lit(a_len)).alias("authority"))
     return state
