@@ -1,4 +1,4 @@
-"""The five programs on their own small graphs, and the edge cases they miss."""
+"""Core graph programs on small hand-made graphs, and the edge cases around them."""
 
 import pytest
 from pyspark.sql import functions as F
