@@ -10,16 +10,23 @@ made on measured data), and a stopped run can pick up its last finished round.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints, as configured on the session."""
+    """The folder the cluster names for checkpoints, as configured on the session.
+
+    A local session, which has one machine only, gets a temporary folder if none is set.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local") and "local-cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graphloom-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "graphloom needs a shared folder for loop state: set spark.checkpoint.dir "
