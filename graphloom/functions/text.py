@@ -15,7 +15,7 @@ _SPACE_RUN = re.compile(r"\s+")
 
 def folded(col: Column) -> Column:
     """Trimmed of surrounding white space and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(col))
+    return F.lower(F.btrim(col, F.lit(" \t\n\r\x0b\x0c")))
 
 
 def title_key(title: Column) -> Column:

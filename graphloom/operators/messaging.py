@@ -66,15 +66,13 @@ def pregel(
     join per round when the program only compares after merging.
 
     Each round's state is written through ``store`` (a fresh folder under the
-    shared checkpoint root by default).  When the state is too large to
-    broadcast, it is bucketed on ``id`` and the edges once on ``src``: the
-    join of active sources to their out-edges then needs no shuffle of the
-    edge table, whatever its size.  Pointing ``store`` at the folder of a
-    stopped run resumes after its last completed round with the same result.
+    shared checkpoint root by default), and Spark chooses and splits each
+    join by the measured size of the files.  Pointing ``store`` at the folder
+    of a stopped run resumes after its last completed round with the same result.
     """
     spark: SparkSession = graph.vertices.sparkSession
     if store is None:
-        store = storage.RoundStore(spark, storage.new_work_dir(spark, "pregel"), bucket_by="id")
+        store = storage.RoundStore(spark, storage.new_work_dir(spark, "pregel"))
     resumed = store.latest()
     if resumed is None:
         step = 0
@@ -91,7 +89,6 @@ def pregel(
         ),
         "edges",
         store.folder,
-        bucket_by="_esrc" if store.bucketing else None,
     )
     while max_iter is None or step < max_iter:
         if state.where("active").limit(1).count() == 0:

@@ -12,14 +12,10 @@ held by a vertex without out-edges is lost each round and restored only by
 the final rescale.  Edges to or from unknown ids are dropped first.
 
 Plan per round: the edge shares ``(src, dst, share)`` are computed once and
-written as Parquet.  While the rank vector is within the broadcast limit the
-join of shares to ranks is a broadcast; beyond it, the shares are written
-bucketed on ``src`` and each round's ranks bucketed on ``id`` into the same
-number of buckets, so the join is a sort-merge join with no exchange on
-either side and the edge table never crosses the network after its first
-write.  Contributions are summed by ``dst`` with map-side
-combining, so an article receiving a tenth of all links costs one partial
-sum per partition.
+written as Parquet, and so are each round's ranks.  Spark then chooses the
+join by their measured size, and adaptive execution can split a skewed one.
+Contributions are summed by ``dst`` with map-side combining, so an article
+receiving a tenth of all links costs one partial sum per partition.
 """
 
 from __future__ import annotations
@@ -115,7 +111,7 @@ class PageRankRun:
     def __post_init__(self) -> None:
         spark: SparkSession = self.graph.vertices.sparkSession
         if self.store is None:
-            self.store = storage.RoundStore(spark, storage.new_work_dir(spark, "pagerank"), bucket_by="id")
+            self.store = storage.RoundStore(spark, storage.new_work_dir(spark, "pagerank"))
         self._shares, self.ids = edge_shares(self.graph)
         self.shares = None
 
@@ -133,9 +129,7 @@ class PageRankRun:
         else:
             n, ranks = resumed
         spark = self.graph.vertices.sparkSession
-        self.shares = storage.materialize(
-            spark, self._shares, "shares", self.store.folder, bucket_by="src" if self.store.bucketing else None
-        )
+        self.shares = storage.materialize(spark, self._shares, "shares", self.store.folder)
         if resumed is not None:
             for done in range(1, n + 1):
                 previous = self.store.load(done)
@@ -197,17 +191,19 @@ def stable_rank_iterations(
 
     Only the k best ids of each round reach the driver.  If no n below
     ``max_iter`` qualifies, the result is ``max_iter`` with ``converged=False``.
+    A resumed ``store`` has only some of the earlier rounds; those next to a gap
+    were compared before the gap arose.
     """
     run = PageRankRun(graph, reset_probability, store)
     trace: list[list[tuple[object, float]]] = []
-    previous_scores = None
+    previous, previous_scores = 0, None
     for n, ranks in run.rounds(max_iter):
         scores, top = _top_ids(ranks, k)
-        if trace and [i for i, _ in trace[-1]] == [i for i, _ in top]:
+        if trace and n == previous + 1 and [i for i, _ in trace[-1]] == [i for i, _ in top]:
             trace.append(top)
             return StableRanking(n - 1, True, previous_scores, trace)
         trace.append(top)
-        previous_scores = scores
+        previous, previous_scores = n, scores
     return StableRanking(max_iter, False, previous_scores, trace)
 
 

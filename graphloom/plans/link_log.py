@@ -90,7 +90,7 @@ FROM first WHERE op IS NULL OR lower(trim(op)) NOT IN ('add', 'remove')
 
 def digit_id(col: Column) -> Column:
     """The id as a 64-bit integer when it is made of decimal digits only, else NULL."""
-    return F.when(col.rlike("^[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"\A[0-9]+\z"), col.try_cast("bigint"))
 
 
 def export_pairs(spark: SparkSession, folder: str) -> DataFrame:

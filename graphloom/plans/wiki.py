@@ -186,36 +186,34 @@ def wiki_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     art = tables.read_table(spark, folder, "article_lines")
     lnk = tables.read_table(spark, folder, "link_lines")
     tab = tsv.has_tab(F.col("line"))
-    one = F.lit(1).alias("k")
-    art_stats = art.groupBy(one).agg(
+    art_stats = art.agg(
         F.count(F.lit(1)).alias("article_lines"), F.count(F.when(~tab, 1)).alias("m1")
     )
-    link_stats = lnk.groupBy(one).agg(
+    link_stats = lnk.agg(
         F.count(F.lit(1)).alias("link_lines"), F.count(F.when(~tab, 1)).alias("m2"), F.count(F.when(tab, 1)).alias("usable")
     )
     e = wg.edges.select("src", "dst")
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    edge_stats = pairs.groupBy(one).agg(
-        F.sum("n").alias("edges"),
+    edge_stats = pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("edges"),
         F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)).alias("self_links"),
+        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)), F.lit(0)).alias("self_links"),
     )
     out_deg = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("out_deg"))
     in_deg = pairs.groupBy(F.col("dst").alias("id")).agg(
         F.sum("n").alias("in_deg"), F.sum(F.when(F.col("src") != F.col("dst"), F.col("n")).otherwise(0)).alias("in_other")
     )
     per_vertex = wg.vertices.select("id").join(out_deg, "id", "left").join(in_deg, "id", "left")
-    vertex_stats = per_vertex.groupBy(one).agg(
+    vertex_stats = per_vertex.agg(
         F.count(F.lit(1)).alias("vertices"),
         F.count(F.when(F.col("out_deg").isNull(), 1)).alias("dead_ends"),
         F.count(F.when(F.coalesce("in_other", F.lit(0)) == 0, 1)).alias("orphans"),
         F.coalesce(F.max("in_deg"), F.lit(0)).alias("max_in_degree"),
     )
-    # Each side is a single-row aggregate keyed by the constant k.
+    # Each side has exactly one row, also for empty tables.
+    keyed = [stats.withColumn("k", F.lit(1)) for stats in (art_stats, link_stats, edge_stats, vertex_stats)]
     return (
-        art_stats.join(link_stats, "k", "left")
-        .join(edge_stats, "k", "left")
-        .join(vertex_stats, "k", "left")
+        keyed[0].join(keyed[1], "k").join(keyed[2], "k").join(keyed[3], "k")
         .select(
             F.col("article_lines").cast("bigint"),
             F.col("link_lines").cast("bigint"),
@@ -311,8 +309,9 @@ UNION ALL SELECT 'edges', src || chr(9) || dst FROM e
 """
 
 
-def preview_wiki_graph(wg: WikiGraph, n: int = 20) -> None:
-    v, e = preview_graph(wg.graph, n)
+def log_preview(graph: Graph, n: int = 20) -> None:
+    """Log the first ``n`` edges and vertices."""
+    v, e = preview_graph(graph, n)
     for row in e.collect():
         log.info("edge %s -> %s", row["src"], row["dst"])
     for row in v.collect():

@@ -81,63 +81,9 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for co-partitioned loop tables: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's broadcast-join size limit in bytes (negative when disabled)."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
-    if raw.startswith("-"):
-        return -1
-    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(raw))
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes on storage under ``path``."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def _table_name() -> str:
-    return f"graphloom_{uuid.uuid4().hex[:16]}"
-
-
-def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> tuple[DataFrame, str]:
-    """Write ``df`` hash-bucketed on ``key`` at ``path``; return a scan of it and its table name.
-
-    The files are registered as an external table only so that scans know
-    their bucketing: a join of two tables bucketed on the join keys into the
-    same number of buckets needs no shuffle on either side.
-    """
-    name = _table_name()
-    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
-    return spark.table(name), name
-
-
-def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> tuple[DataFrame, str]:
-    """Register existing bucketed files (from an earlier run) and scan them."""
-    name = _table_name()
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
-    )
-    return spark.table(name), name
-
-
-def forget_table(spark: SparkSession, name: str) -> None:
-    """Drop a registration made here; the files of an external table stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 class RoundStore:
     """Numbered snapshots of a DataFrame in one folder.
 
-    With ``bucket_by``, snapshots too large to broadcast are written bucketed
-    on that column (into the session's shuffle partition count), so a loop
-    joining them to edges bucketed the same way shuffles neither side.
-
     ``save(df, step)`` writes the snapshot and returns a DataFrame that scans
     it; ``latest()`` finds the highest completed step, so a rerun pointed at the
     same folder resumes where the last run stopped.  Each save goes to its own
@@ -146,51 +92,25 @@ class RoundStore:
     deleted, and only once ``keep`` newer ones exist.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 2, bucket_by: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = 2):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keep = keep
-        self.bucket_by = bucket_by
-        self.buckets = bucket_count(spark) if bucket_by else 0
-        self.bucketing: bool | None = None if bucket_by else False
-        self._written: list[tuple[str, str | None]] = []
+        self._written: list[str] = []
 
     def save(self, df: DataFrame, step: int) -> DataFrame:
-        """Write a snapshot; with ``bucket_by``, the first one decides the layout.
-
-        The first snapshot is written plainly and measured.  If it is within
-        the session's broadcast limit, joins against it will broadcast and
-        bucketing would only add work, so later snapshots stay plain;
-        otherwise they are bucketed on ``bucket_by`` (see ``bucketing``).
-        """
+        """Write a snapshot and return a scan of it."""
         path = f"{self.folder}/step={step:06d}.{uuid.uuid4().hex[:8]}"
-        if self.bucketing:
-            scan, name = write_bucketed(self.spark, df, path, self.bucket_by, self.buckets)
-        else:
-            df.write.parquet(path)
-            scan, name = self.spark.read.parquet(path), None
-            self._decide(path)
-        self._written.append((path, name))
+        df.write.parquet(path)
+        self._written.append(path)
         self._prune()
-        return scan
-
-    def _decide(self, path: str) -> None:
-        if self.bucketing is None:
-            limit = broadcast_threshold(self.spark)
-            self.bucketing = limit < 0 or stored_bytes(self.spark, path) > limit
-
-    def _open(self, path: str) -> DataFrame:
-        self._decide(path)
         return self.spark.read.parquet(path)
 
     def _prune(self) -> None:
         if self.keep is None:
             return
         while len(self._written) > self.keep:
-            old, name = self._written.pop(0)
-            if name:
-                forget_table(self.spark, name)
-            fs, jpath = _fs(self.spark, old)
+            fs, jpath = _fs(self.spark, self._written.pop(0))
             fs.delete(jpath, True)
 
     def completed_steps(self) -> dict[int, str]:
@@ -210,7 +130,7 @@ class RoundStore:
         if not steps:
             return None
         step = max(steps)
-        return step, self._open(steps[step])
+        return step, self.spark.read.parquet(steps[step])
 
     def read_all(self) -> DataFrame:
         """All completed snapshots scanned together (they must share a schema)."""
@@ -219,20 +139,15 @@ class RoundStore:
 
     def load(self, step: int) -> DataFrame | None:
         path = self.completed_steps().get(step)
-        return None if path is None else self._open(path)
+        return None if path is None else self.spark.read.parquet(path)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None, bucket_by: str | None = None) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return a scan of it.
 
     Used for inputs a loop reads every round (edge tables, weights): the loop
     then re-reads measured files instead of recomputing a join per round.
-    With ``bucket_by`` the files are bucketed on that column, so joining them
-    each round to state bucketed the same way moves no edge across the
-    network.
     """
     path = f"{folder or new_work_dir(spark, name)}/{name}.{uuid.uuid4().hex[:8]}"
-    if bucket_by:
-        return write_bucketed(spark, df, path, bucket_by, bucket_count(spark))[0]
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom import storage
 from graphloom.graph import Graph, fill_missing_vertices, property_graph, triplets
 from graphloom.operators import messaging, paths, propagation, ranking
+from graphloom.plans import wiki_rank
 from graphloom.plans.roads import cost_report_lines, path_report_lines
+from graphloom.sources import tables
 
 
 def _graph(spark, vertices, edges, vschema="id long, value int", eschema="src long, dst long, weight long"):
@@ -220,8 +223,22 @@ def test_personalized_pagerank_mass_stays_below_one(spark):
     assert "g" not in {r["id"] for r in scores}
 
 
-def test_bucketed_rounds_give_the_same_answers(spark):
-    # With broadcasts disabled every loop writes bucketed edges and state.
+def test_stops_between_rounds_do_not_change_the_stable_count(spark, tmp_path):
+    for rounds in (2, 5):
+        store = storage.RoundStore(spark, str(tmp_path))
+        assert len(list(ranking.PageRankRun(_social(spark), store=store).rounds(rounds))) >= 2
+    store = storage.RoundStore(spark, str(tmp_path))
+    assert ranking.stable_rank_iterations(_social(spark), k=10, store=store).iterations == 13
+
+
+def test_link_ranking_restarts_when_stopped_before_the_edges(spark, small, tmp_path):
+    fresh = wiki_rank.wiki_link_ranking_job(spark, small, str(tmp_path / "a"))
+    tables.publish_table(spark, fresh.select("id", "title"), str(tmp_path / "b" / "graph"), "vertices")
+    again = wiki_rank.wiki_link_ranking_job(spark, small, str(tmp_path / "b"))
+    assert again.orderBy("rank").collect() == fresh.orderBy("rank").collect()
+
+
+def test_shuffled_joins_give_the_same_answers(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -61,7 +61,7 @@ def test_round_time_stays_flat_on_a_long_chain(spark):
             stamps.append(time.perf_counter())
             return out
 
-    store = TimedStore(spark, storage.new_work_dir(spark, "chain"), bucket_by="id")
+    store = TimedStore(spark, storage.new_work_dir(spark, "chain"))
     costs = {r["id"]: r["cost"] for r in paths.shortest_path_costs(g, 0, store=store).collect()}
     assert costs == {i: i for i in range(n)}
     gaps = [b - a for a, b in zip(stamps, stamps[1:])]

@@ -33,9 +33,3 @@ def test_publish_replaces_what_readers_see(spark, tmp_path):
     second = tables.publish_table(spark, spark.range(7), folder, "t")
     assert first != second and os.path.isdir(first.replace("file:", ""))
     assert tables.read_published(spark, folder, "t").count() == 7
-
-
-def test_small_state_is_not_bucketed(spark, tmp_path):
-    store = storage.RoundStore(spark, str(tmp_path / "s"), bucket_by="id")
-    store.save(spark.range(10), 0)
-    assert store.bucketing is False
