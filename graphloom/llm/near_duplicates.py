@@ -37,6 +37,7 @@ BANDS, ROWS = 64, 8
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65535  # scale, rate and largest value of a register
 BLOCK = 512  # documents
+BROADCAST_ROWS = 500_000  # of ids and numbers, so a few tens of MB at most
 _U32, _U64 = np.uint32, np.uint64
 
 
@@ -188,11 +189,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     usable = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     same = usable.groupBy("h1", "h2").agg(F.min("id").alias("first_id"))
     copies = storage.materialize(spark, same, "copies", work)
-    keys = usable.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("key"))
+    firsts = _sent_whole_if_small(copies.select(F.col("first_id").alias("id")))
+    keys = usable.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("src"), F.max("id").alias("last")).where("src < last").select("key", "src")
     meetings = keys.join(shared, "key").where("id > src").select("src", F.col("id").alias("dst")).distinct()
     clusters = _components(storage.materialize(spark, meetings, "meetings", work))
-    links = storage.materialize(spark, _confirmed(docs.join(clusters, "id"), id_type, shingle, percent), "links", work)
+    clusters = storage.materialize(spark, clusters, "clusters", work)
+    members = docs.join(_sent_whole_if_small(clusters), "id")
+    links = storage.materialize(spark, _confirmed(members, id_type, shingle, percent), "links", work)
     groups = _components(links).select(F.col("id").alias("first_id"), F.col("component").alias("linked_to"))
     return (
         signed.select("id", "n_shingles", "h1", "h2")
@@ -204,6 +208,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     )
 
 
+def _sent_whole_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast in joins if there are few, so that the texts they are joined to stay where they are."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """``(id, component, size)`` for the ends of ``edges``."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
