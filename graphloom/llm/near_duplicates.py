@@ -10,8 +10,11 @@ the parts, and two sets agree in a register about as often as their Jaccard simi
    components of the graph that joins each to the smallest id in its band.
 3. Within a cluster, the joint likelihood of two sketches rules pairs out, and what
    remains is confirmed on the full sets until the linked ones are connected.  Large
-   clusters are dealt out in pairs of blocks, so a task holds two blocks at most.
-4. Components of the confirmed links are the groups.
+   clusters are dealt out in blocks, each with the same few guests from the whole
+   cluster, so that a large group of copies is connected in one pass over its documents.
+4. Where a large cluster is still in several parts, the documents outside its largest
+   part are compared with all others, again in blocks.
+5. Components of the confirmed links are the groups.
 
 With 64 bands of 8 registers, a pair at similarity 0.8 misses all bands with a
 probability of 8 in a million, and unrelated texts hardly ever meet.
@@ -24,7 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import storage
@@ -36,7 +39,7 @@ from graphloom.sources.tables import read_table
 BANDS, ROWS = 64, 8
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65535  # scale, rate and largest value of a register
-BLOCK = 512  # documents
+BLOCK, GUESTS = 512, 128  # documents
 BROADCAST_ROWS = 500_000  # of ids and numbers, so a few tens of MB at most
 _U32, _U64 = np.uint32, np.uint64
 
@@ -126,13 +129,16 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def connecting_links(sets: list[np.ndarray], registers: np.ndarray, side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+def connecting_links(
+    sets: list[np.ndarray], registers: np.ndarray, part: np.ndarray, side: np.ndarray | None, percent: int
+) -> list[tuple[int, int]]:
     """Confirmed links that connect all sets which links connect.
 
-    With ``side``, only pairs with different sides are looked at.
+    Sets with the same number in ``part`` are connected already.  With ``side``, only
+    pairs with different sides are looked at.
     """
     sizes = np.array([len(s) for s in sets])
-    group, links = np.arange(len(sets)), []
+    group, links = part.copy(), []
     for i in range(1, len(sets)):
         rest = np.flatnonzero((group[:i] != group[i]) if side is None else (group[:i] != group[i]) & (side[:i] != side[i]))
         if not len(rest):
@@ -195,8 +201,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     meetings = keys.join(shared, "key").where("id > src").select("src", F.col("id").alias("dst")).distinct()
     clusters = _components(storage.materialize(spark, meetings, "meetings", work))
     clusters = storage.materialize(spark, clusters, "clusters", work)
-    members = docs.join(_sent_whole_if_small(clusters), "id")
-    links = storage.materialize(spark, _confirmed(members, id_type, shingle, percent), "links", work)
+    links = storage.materialize(spark, _confirmed(docs, _in_blocks(clusters), id_type, shingle, percent), "links", work)
+    parts = _components(links).select("id", F.col("component").alias("part"))
+    parts = clusters.where(F.col("size") > BLOCK).join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    across = _between_parts(storage.materialize(spark, parts, "parts", work))
+    links = links.unionByName(storage.materialize(spark, _confirmed(docs, across, id_type, shingle, percent), "links", work))
     groups = _components(links).select(F.col("id").alias("first_id"), F.col("component").alias("linked_to"))
     return (
         signed.select("id", "n_shingles", "h1", "h2")
@@ -219,14 +228,42 @@ def _components(edges: DataFrame) -> DataFrame:
     return weakly_connected_components(Graph(ends, edges))
 
 
-def _confirmed(members: DataFrame, id_type: str, shingle: int, percent: int) -> DataFrame:
-    """Confirmed links ``(src, dst)`` inside clusters; ``members`` has (id, text, component, size)."""
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = (
-        members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-        .select("id", "text", "component", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-    )
+def _blocks(documents: Column) -> Column:
+    return F.ceil(documents / BLOCK).cast("int")
+
+
+def _block_of(id: Column, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(id), blocks).cast("int")
+
+
+def _in_blocks(clusters: DataFrame) -> DataFrame:
+    """Every document in one block of its cluster, and about :data:`GUESTS` of each cluster in all blocks."""
+    blocks = _blocks(F.col("size"))
+    guest = F.pmod(F.xxhash64(F.lit("guest"), "id"), F.col("size")) < GUESTS
+    own = _block_of(F.col("id"), blocks)
+    places = F.when(guest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    dealt = clusters.select("id", "component", F.col("id").alias("part"), own.alias("block"), F.explode(places).alias("a"))
+    return dealt.withColumn("b", F.col("a"))
+
+
+def _between_parts(parts: DataFrame) -> DataFrame:
+    """Pairs of blocks for clusters in several parts, without those inside the largest part.
+
+    ``parts`` has (id, component, part).
+    """
+    sizes = parts.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all")).where("most.n < all")
+    largest = largest.select("component", F.col("most.part").alias("largest"), _blocks(F.col("all") - F.col("most.n")).alias("few"), _blocks(F.col("most.n")).alias("many"))
+    inside = F.col("part") == F.col("largest")
+    block = F.when(inside, F.col("few") + _block_of(F.col("id"), F.col("many"))).otherwise(_block_of(F.col("id"), F.col("few")))
+    others = F.sequence(F.lit(0), F.when(inside, F.col("few")).otherwise(F.col("few") + F.col("many")) - 1)
+    dealt = parts.join(largest, "component").select("id", "component", "part", block.alias("block"), F.explode(others).alias("other"))
+    return dealt.select("id", "component", "part", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+
+
+def _confirmed(docs: DataFrame, dealt: DataFrame, id_type: str, shingle: int, percent: int) -> DataFrame:
+    """Confirmed links ``(src, dst)`` between documents that are dealt to the same pair of blocks."""
+    members = docs.join(_sent_whole_if_small(dealt), "id").select("id", "text", "component", "part", "block", "a", "b")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,20 +276,21 @@ def _confirmed(members: DataFrame, id_type: str, shingle: int, percent: int) ->
                     pa.array([sets[s:e].tobytes() for s, e in zip(at[:-1][full], at[1:][full], strict=True)], pa.binary()),
                     pa.array([r.tobytes() for r in registers], pa.binary()),
                 ]
-                names = ["id", "component", "block", "a", "b"]
+                names = ["id", "component", "part", "block", "a", "b"]
                 yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], *binary], [*names, "shingles", "registers"])
 
     def confirm(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, _U64) for x in group["shingles"].to_pylist()]
         registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         across = group["a"][0].as_py() != group["b"][0].as_py()
-        links = connecting_links(sets, registers, group["block"].to_numpy() if across else None, percent)
+        part = np.unique(group["part"].to_numpy(), return_inverse=True)[1]
+        links = connecting_links(sets, registers, part, group["block"].to_numpy() if across else None, percent)
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"src": group["id"].take(ends[:, 0]), "dst": group["id"].take(ends[:, 1])})
 
-    types = f"id {id_type}, component {id_type}, block int, a int, b int, shingles binary, registers binary"
+    types = f"id {id_type}, component {id_type}, part {id_type}, block int, a int, b int, shingles binary, registers binary"
     return (
-        dealt.mapInArrow(summarise, types)
+        members.mapInArrow(summarise, types)
         .groupBy("component", "a", "b")
         .applyInArrow(confirm, f"src {id_type}, dst {id_type}")
     )
