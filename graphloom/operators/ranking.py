@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom import storage
-from graphloom.graph import Graph
+from graphloom.graph import Graph, known_edges
 
 # Decimal places scores are rounded to before ordering, so ties have one answer.
 RANK_DECIMALS = 9
@@ -66,17 +66,16 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def edge_shares(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """``(src, dst, share)`` with share = parallel edges / out-degree, and the vertex ids."""
-    ids = graph.vertices.select("id")
-    edges = graph.known_edges().select("src", "dst")
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    shares = (
-        edges.groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(deg, "src")
-        .select("src", "dst", (F.col("n") / F.col("deg")).alias("share"))
-    )
-    return shares, ids
+    """``(src, dst, share)`` with share = parallel edges / out-degree, and the vertex ids.
+
+    Parallel edges are counted first, then unknown ends are dropped and the pairs written
+    once.  No aggregate follows the join on ``dst``, so Spark can split a hot one.
+    """
+    pairs = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    pairs = storage.materialize(graph.vertices.sparkSession, known_edges(graph.vertices, pairs), "pairs")
+    deg = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
+    shares = pairs.join(deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("share"))
+    return shares, graph.vertices.select("id")
 
 
 def _step(ranks: DataFrame, shares: DataFrame, reset: float) -> DataFrame:
@@ -264,7 +263,7 @@ def approx_pagerank(
     each change is the previous one pushed along the edges times (1 - p).
     Changes smaller than ``tolerance`` (relative to the mean score of 1) are
     dropped instead of pushed, so later rounds only touch the few vertices
-    whose score still moves.  Returns ``(id, pagerank)`` rescaled to sum to
+    whose score still moves.  The changes are added up once, at the end.  Returns ``(id, pagerank)`` rescaled to sum to
     the vertex count.
     """
     spark = graph.vertices.sparkSession
@@ -273,10 +272,10 @@ def approx_pagerank(
     shares = storage.materialize(spark, shares, "shares", store.folder)
     ids = storage.materialize(spark, ids, "ids", store.folder)
     p = reset_probability
-    ranks = store.save(_step(ids.select("id", F.lit(1.0).alias("r")), shares, p), 1)
-    delta = ranks.select("id", (F.col("r") - F.lit(1.0)).alias("d")).where(F.abs("d") >= tolerance)
-    deltas = storage.RoundStore(spark, store.folder + "/delta")
-    delta = deltas.save(delta, 1)
+    first = store.save(_step(ids.select("id", F.lit(1.0).alias("r")), shares, p), 1)
+    delta = first.select("id", (F.col("r") - F.lit(1.0)).alias("d")).where(F.abs("d") >= tolerance)
+    changes = storage.RoundStore(spark, storage.new_work_dir(spark, "approx-pr-changes"), keep=None)
+    delta = changes.save(delta, 1)
     for n in range(2, max_iter + 1):
         pushed = (
             shares.join(delta.select(F.col("id").alias("src"), "d"), "src")
@@ -284,13 +283,14 @@ def approx_pagerank(
             .agg(F.sum(F.col("d") * F.col("share")).alias("d"))
             .select(F.col("dst").alias("id"), (F.lit(1.0 - p) * F.col("d")).alias("d"))
         )
-        delta = deltas.save(pushed.where(F.abs("d") >= tolerance), n)
-        ranks = store.save(
-            ranks.join(delta, "id", "left").select("id", (F.col("r") + F.coalesce("d", F.lit(0.0))).alias("r")), n
-        )
-        if delta.limit(1).count() == 0:
+        delta = changes.save(pushed.where(F.abs("d") >= tolerance), n)
+        if delta.isEmpty():
             break
-    return rescale(ranks)
+    start = ids.select("id", F.lit(1.0).alias("r"))
+    small = first.where(F.abs(F.col("r") - 1.0) < tolerance).select("id", (F.col("r") - 1.0).alias("r"))
+    moved = changes.read_all().select("id", F.col("d").alias("r"))
+    total = start.unionByName(small).unionByName(moved).groupBy("id").agg(F.sum("r").alias("r"))
+    return rescale(store.save(total, max_iter + 1))
 
 
 def hits(graph: Graph, max_iter: int = 20, store: storage.RoundStore | None = None) -> DataFrame:

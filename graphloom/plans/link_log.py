@@ -227,10 +227,14 @@ FROM valid GROUP BY editor
 """
 
 
-def approx_distinct_editors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """``(dst, editors_est)``: HyperLogLog++ estimate of distinct editors per target."""
+def approx_distinct_editors(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """``(dst, editors_est)``: estimated distinct editors per target.
+
+    A sketch lists its values while they are few, so the many articles with few editors
+    send little through the shuffle.
+    """
     valid = valid_events(events_table(spark, folder))
-    return valid.groupBy("dst").agg(F.approx_count_distinct("editor", rsd).cast("double").alias("editors_est"))
+    return valid.groupBy("dst").agg(F.hll_sketch_estimate(F.hll_sketch_agg("editor", lg_k)).cast("double").alias("editors_est"))
 
 
 def pagerank_after_events(spark: SparkSession, folder: str, k: int = 10, iterations: int = 10) -> DataFrame:

@@ -39,6 +39,11 @@ class WikiGraph:
     def edges(self) -> DataFrame:
         return self.graph.edges
 
+    @property
+    def unchecked(self) -> Graph:
+        """The articles with every usable link row, for operators that drop unknown ends themselves."""
+        return Graph(self.vertices, self.links.rows.select("src", "dst"))
+
     def dropped_links(self) -> DataFrame:
         """Usable link rows removed because an endpoint is not an article."""
         ids = self.vertices.select("id")
