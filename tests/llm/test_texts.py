@@ -181,6 +181,19 @@ def test_mix_meets_the_targets(spark, docs):
     assert max(r["probability"] for r in got) == pytest.approx(1)
 
 
+def test_a_rare_source_does_not_shrink_the_mix(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, "word " * (20 + i % 50), ("en", "de", "fr")[i % 7 % 3], f"s{i % 11 % 4}") for i in range(2000)]
+    rare = [(-1, "one short note", "en", "a source of its own")]
+    for extra in ([], rare):
+        table = spark.createDataFrame(rows + extra, "doc_id long, text string, lang string, source string")
+        got = sample_mix(table, length_class(F.col("text")), approximate_tokens(F.col("text"))).collect()
+        assert sum(r["tokens"] * r["probability"] for r in got) == pytest.approx(0.5 * sum(r["tokens"] for r in got), rel=1e-3)
+        assert 0.45 < sum(r["kept"] for r in got) / len(got) < 0.55
+        assert all(r["kept"] and r["probability"] == pytest.approx(1) for r in got if r["row"]["doc_id"] == -1)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
