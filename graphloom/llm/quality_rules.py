@@ -20,6 +20,7 @@ from graphloom.sources.tables import read_table
 GOOD, BAD, ABSTAIN = 1, 0, -1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+LEAST_SHARE = 0.01  # how often, at least, good and bad texts alike are taken to get any vote
 
 
 def _vote(value: Column, good: float, bad: float, when: Column) -> Column:
@@ -50,17 +51,20 @@ def vote_weights(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tu
 
     ``votes`` has a row for each distinct combination, ``counts`` how many texts cast it.
     A text starts as bad in proportion to its bad votes, so the classes keep their
-    meaning.  Pseudo-counts keep a vote that one class never casts from deciding alone.
+    meaning.  ``LEAST_SHARE`` keeps a vote that one class never gets from deciding alone.
+    It is a share, not a number of texts, so a vote weighs the same in corpora of any size.
     """
     column = np.where(votes == ABSTAIN, 2, votes)
     one_hot = (column[:, :, None] == np.arange(3)).astype(float)
     n_bad = (votes == BAD).sum(1)
     good = np.clip(1 - n_bad / 2, 0.05, 0.95)
+    counts = counts / max(counts.sum(), 1)
     for _ in range(rounds):
         weight = np.stack([counts * (1 - good), counts * good])
-        share = np.einsum("kn,nrv->krv", weight, one_hot) + np.array([[[0.5, 0.5, 0.5]], [[0.05, 1.0, 0.5]]])
+        size = np.maximum(weight.sum(1), LEAST_SHARE)
+        share = np.maximum(np.einsum("kn,nrv->krv", weight, one_hot) / size[:, None, None], LEAST_SHARE)
         share /= share.sum(2, keepdims=True)
-        prior = np.log((weight[1].sum() + 1) / (weight[0].sum() + 1))
+        prior = np.log(size[1] / size[0])
         gain = np.log(share[1] / share[0])
         before, good = good, 1 / (1 + np.exp(-np.clip(prior + np.einsum("nrv,rv->n", one_hot, gain), -500, 500)))
         if np.abs(good - before).max(initial=0) < 1e-9:

@@ -13,7 +13,7 @@ from graphloom.llm.near_duplicates import near_duplicates, plausible, sketches
 from graphloom.llm.packing import pack_documents, plan_sequences
 from graphloom.llm.pseudonyms import luhn_sum, pseudonymise
 from graphloom.llm.quality_classifier import quality_scores
-from graphloom.llm.quality_rules import judge_by_rules
+from graphloom.llm.quality_rules import judge_by_rules, vote_weights
 from graphloom.llm.repeated_passages import remove_repeated_passages
 from graphloom.llm.source_mix import approximate_tokens, length_class, sample_mix
 from graphloom.llm.token_counts import read_tokenizer, token_counts
@@ -127,6 +127,15 @@ def test_rules_reject_junk_and_keep_clean_texts(docs):
         assert got[i]["kept"] == clean, (i, t and t[:40])
 
 
+@pytest.mark.parametrize("times", [1, 100, 10000])
+def test_one_bad_vote_is_outvoted_in_corpora_of_any_size(times):
+    junk = [[int(rule not in (i, (i + 1) % 8)) for rule in range(8)] for i in range(8)]
+    votes = np.array([[1] * 8, [0] + [1] * 7, *junk])
+    prior, gain = vote_weights(votes, np.array([900, 1] + [12] * 8) * times)
+    odds = [prior + sum(gain[rule, v] for rule, v in enumerate(row)) for row in votes]
+    assert [x >= 0 for x in odds] == [True, True] + [False] * 8
+
+
 def test_classifier_tells_held_out_junk_apart(spark):
     pick = random.Random(1)
     rows = []
