@@ -1,11 +1,11 @@
-"""Byte-level BPE over whole batches of texts, as a transducer that is compiled while it runs.
+"""Byte-level BPE over whole batches of texts, with a table of the words seen so far.
 
 The tokenizer's split rule only looks at the kind of a character and its neighbours, so
 the state of its automaton depends on a few characters at most.  All transitions of a
 batch can therefore be taken at once, and a chunk needs no state from the one before.
-A transition that ends a word emits that word's tokens.  They are worked out when the
-path of the word is first seen and then kept with a hash of the path.  A running total
-of what the transitions emit gives the number of tokens of every text.
+Each word's tokens are worked out by tiktoken when the word is first seen, and then kept
+in a table by the word's hash.  A running total over the words gives the number of tokens
+of every text.
 """
 
 from __future__ import annotations
