@@ -359,6 +359,15 @@ def test_link_suggestions_are_unlinked_two_hop_pairs(spark, small):
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10 for ranks in per_src.values())
 
 
+def test_link_suggestions_learn_from_few_pairs_and_score_all(spark, small, monkeypatch):
+    learnt, fit = [], learning.Pipeline.fit
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda self, rows: learnt.append(rows.count()) or fit(self, rows))
+    edges, events = wiki.wiki_graph(spark, small).edges, link_log.events_table(spark, small)
+    whole, bounded = [learning.predict_links(edges, events, **limit).select("src", "rank").collect() for limit in ({}, {"most_labelled": 40})]
+    assert learnt[1] <= 80 < learnt[0]
+    assert sorted(whole) == sorted(bounded)
+
+
 def test_refreshed_pagerank_covers_the_merged_graph(spark, small):
     from graphloom.streaming import link_stream
 
