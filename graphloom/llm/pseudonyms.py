@@ -25,8 +25,10 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[/.]\d\d[/.](?:19|20)\d\d)(?!\d)"
 PHONE = r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![A-Za-z0-9])|(?<=password=)[^\s\"']{1,64}"
-PATTERN = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
+HEX_KEY = r"[0-9a-f]{32,64}|[0-9A-F]{32,64}"
+SECRET = rf"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{{16}}|{HEX_KEY})(?![A-Za-z0-9])"
+PASSWORD = r"(?:password|PASSWORD)=[^\s\"']++"  # comes first, as a password can hold what looks like an address
+PATTERN = "|".join((PASSWORD, EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
 
 
 def _digest(key: str, step: Column, value: Column) -> Column:
@@ -109,10 +111,11 @@ def pseudonym(found: Column, key: str) -> Column:
         other = F.date_format(F.date_add(F.lit(EPOCH).cast("date"), permute_number(day.cast("long"), 256, key).cast("int")), form)
         result = F.when(found.rlike(shape) & day.between(0, DAYS - 1), other).otherwise(result)
     return (
-        F.when(found.contains("@"), F.concat(permute_text(F.substring_index(found, "@", 1), key), F.lit("@"), F.substring_index(found, "@", -1)))
+        F.when(found.rlike(f"^{PASSWORD}"), F.concat(F.substr(found, F.lit(1), F.lit(9)), permute_text(F.substr(found, F.lit(10)), key)))
+        .when(found.contains("@"), F.concat(permute_text(F.substring_index(found, "@", 1), key), F.lit("@"), F.substring_index(found, "@", -1)))
         .when(found.rlike(r"^\d+(\.\d+){3}$"), F.when(F.forall(octets, lambda x: x < 256), dotted).otherwise(found))
         .when(found.rlike(r"^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), permute_text(F.substr(found, F.lit(5)), key)))
-        .when(found.rlike("^[0-9a-f]{32,64}$"), permute_text(found, key, letters=6))
+        .when(found.rlike(f"^(?:{HEX_KEY})$"), permute_text(found, key, letters=6))
         .when(found.rlike(f"^(?:{PHONE})$"), phone)
         .when(found.rlike(f"^(?:{CARD})$"), F.when(luhn_sum(digits) % 10 == 0, card).otherwise(found))
         .when(found.rlike(f"^(?:{DATE})$"), result)
@@ -125,7 +128,7 @@ def pseudonymised(text: Column, key: str) -> Column:
     found = F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), lambda m: pseudonym(m, key))
     between = F.split(text, PATTERN, -1)
     whole = F.array_join(F.zip_with(between, F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike("[0-9@]|password="), whole).otherwise(text)
+    return F.when(text.rlike("[0-9@]|password=|PASSWORD="), whole).otherwise(text)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -171,6 +171,18 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert out[6].endswith(" or 10.0.0.999") and "10.0.0.1 " not in out[6]
 
 
+def test_pseudonyms_replace_capital_keys_and_whole_passwords(spark):
+    # The keys and passwords are made up.
+    key, long = "9A0B" * 10, "Ab1-" * 50
+    rows = [f'TOKEN = "{key}"', f"password={long} end", "password=jo@example.com!x1", "PASSWORD=A@BCD"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = [r["text"] for r in pseudonymise(df, "test key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r'TOKEN = "(\d[A-F]\d[A-F]){10}"', out[0]) and key not in out[0]
+    assert re.fullmatch(r"password=([A-Z][a-z]\d-){50} end", out[1]) and long[64:] not in out[1]
+    assert re.fullmatch(r"password=[a-z]{2}@[a-z]{7}\.[a-z]{3}![a-z]\d", out[2]) and "example.com" not in out[2]
+    assert re.fullmatch(r"PASSWORD=[A-Z]@[A-Z]{3}", out[3]) and "@BCD" not in out[3]
+
+
 def test_mix_meets_the_targets(spark, docs):
     from pyspark.sql import functions as F
 
