@@ -34,7 +34,7 @@ WINDOW = 10
 SHINGLE = 3
 COUNTER_BITS = 16  # shingles are counted in 65,536 counters
 FILTER_BITS = 26  # the filter takes 8 MB
-_U8, _U64 = np.uint8, np.uint64
+_U64 = np.uint64
 
 
 @cache
