@@ -39,15 +39,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
         spark.createDataFrame(tools, "name string, parameter string, type string, required boolean"),
     ).collect()
-    got = {r["call_id"]: (r["depth"], r["problems"]) for r in linked}
+    got = {r["call_id"]: (r["from_turn"], r["needs"], r["problems"]) for r in linked}
     assert len(linked) == 8 and got == {
-        "a": (0, []), "b": (1, ["mistyped x"]), "c": (0, ["broken JSON"]), "d": (0, ["unknown tool"]), "e": (0, ["missing y", "no result"]),
-        "p": (None, ["circular use of results"]), "q": (None, ["circular use of results"]), "r": (0, []),
+        "a": (1, 0, []), "b": (2, 0, ["mistyped x"]), "c": (3, 0, ["broken JSON"]), "d": (4, 0, ["unknown tool"]),
+        "e": (5, 0, ["missing y", "no result"]), "p": (1, 2, ["circular use of results"]), "q": (1, 2, ["circular use of results"]), "r": (3, 0, []),
     }
     message = next(r["message"] for r in linked if r["call_id"] == "a")
     assert message == '{"arguments":"{\\"x\\":1,\\"y\\":2}","id":"a","name":"add","result":"out a"}' and json.loads(message)
 
 
+def test_every_tool_call_follows_those_it_uses(spark):
+    # The calls are made up for this test: long chains forwards and backwards, and random uses.
+    pick = random.Random(8)
+    uses = {(1, n): [n - 1] if n else [] for n in range(1000)} | {(2, n): [n + 1] if n < 99 else [] for n in range(100)}
+    for conv in range(3, 9):
+        rank = pick.sample(range(40), 40)
+        uses |= {(conv, n): [m for m in range(40) if rank[m] < rank[n] and abs(m - n) < 9 and pick.random() < 0.2] for n in range(40)}
+    uses |= {(9, 0): [0], (9, 1): [0], (9, 2): [4], (9, 3): [2], (9, 4): [3], (9, 5): [4]}
+    rows = [(c, n, f"call {n}", "t", json.dumps([f"$result:call {m}" for m in used])) for (c, n), used in uses.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, name string, arguments string").repartition(3)
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("t", "x", "string", False)], "name string, parameter string, type string, required boolean")
+    linked = link_tool_calls(calls, results, tools).orderBy("conv_id", "from_turn", "needs", "turn", "call_id").collect()
+    place = {(r["conv_id"], r["turn"]): i for i, r in enumerate(linked)}
+    circular = {(r["conv_id"], r["turn"]) for r in linked if "circular use of results" in r["problems"]}
+    assert len(place) == len(uses) and circular == {(9, 0), (9, 2), (9, 3), (9, 4)}
+    for (conv, n), used in uses.items():
+        assert (conv, n) in circular or all(place[conv, m] < place[conv, n] for m in used)
+    assert link_tool_calls(calls.limit(0), results, tools).collect() == []
+
+
 def test_pipeline_keeps_whole_documents_until_they_are_packed(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     poor = corpus_pipeline.drop_poor_documents(spark, docs, small)
