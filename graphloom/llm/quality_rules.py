@@ -53,6 +53,7 @@ def vote_weights(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tu
     A text starts as bad in proportion to its bad votes, so the classes keep their
     meaning.  ``LEAST_SHARE`` keeps a vote that one class never gets from deciding alone.
     It is a share, not a number of texts, so a vote weighs the same in corpora of any size.
+    A bad vote never speaks for a text.
     """
     column = np.where(votes == ABSTAIN, 2, votes)
     one_hot = (column[:, :, None] == np.arange(3)).astype(float)
@@ -66,6 +67,7 @@ def vote_weights(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tu
         share /= share.sum(2, keepdims=True)
         prior = np.log(size[1] / size[0])
         gain = np.log(share[1] / share[0])
+        gain[:, BAD] = np.minimum(gain[:, BAD], 0)
         before, good = good, 1 / (1 + np.exp(-np.clip(prior + np.einsum("nrv,rv->n", one_hot, gain), -500, 500)))
         if np.abs(good - before).max(initial=0) < 1e-9:
             break
@@ -78,7 +80,8 @@ def judge_by_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
     ``row`` is a struct of the columns in ``keep`` (by default all).  ``base_failed``
     marks texts under 50 words and those with over half of their words in repeated
     three-word runs; they are never kept.  Others are kept if the posterior probability
-    ``p_good`` is at least one half.  NULL and empty texts fail.  The statistics are
+    ``p_good`` is at least one half.  NULL and empty texts fail, and texts without words
+    take no part in the estimates, as no rule votes on them.  The statistics are
     written once to the shared checkpoint folder; only the number of texts for each
     combination of votes (at most 3 to the number of rules) comes to the driver.
     """
@@ -88,7 +91,7 @@ def judge_by_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
     base_failed = (F.col("statistics.n_words") < MIN_WORDS) | (
         100 * F.col("statistics.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("statistics.n_words")
     )
-    cast = counted.select(*[v.alias(name) for name, v in votes.items()])
+    cast = counted.where("statistics.n_words > 0").select(*[v.alias(name) for name, v in votes.items()])
     table = np.array([tuple(r) for r in cast.groupBy(*votes).count().collect()], np.int64).reshape(-1, len(votes) + 1)
     prior, gain = vote_weights(table[:, :-1], table[:, -1])
     odds = F.lit(prior)
