@@ -68,14 +68,17 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 def edge_shares(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """``(src, dst, share)`` with share = parallel edges / out-degree, and the vertex ids.
 
-    Parallel edges are counted first, then unknown ends are dropped and the pairs written
-    once.  No aggregate follows the join on ``dst``, so Spark can split a hot one.
+    Parallel edges are counted first, then unknown ends are dropped.  No aggregate by ``dst``
+    follows the join on it, so Spark can split a hot one.  Both uses of the pairs read the
+    same shuffled counts.  The shares are dealt to all shuffle partitions, whatever their
+    size, so that each round reads their files with all cores.
     """
+    partitions = int(graph.vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    pairs = storage.materialize(graph.vertices.sparkSession, known_edges(graph.vertices, pairs), "pairs")
+    pairs = known_edges(graph.vertices, pairs)
     deg = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
     shares = pairs.join(deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("share"))
-    return shares, graph.vertices.select("id")
+    return shares.repartition(partitions, "src", "dst"), graph.vertices.select("id")
 
 
 def _step(ranks: DataFrame, shares: DataFrame, reset: float) -> DataFrame:

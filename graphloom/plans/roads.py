@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import components, paths, propagation
+from graphloom.operators import components, paths, propagation, spanning
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -530,3 +530,11 @@ def road_program(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE)
         update=lambda s, m: F.least(s, m),
     )
     return state.select("id", F.col("state.cost").alias("cost"), F.col("state.hops").alias("hops"))
+
+
+def road_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest set of roads that keeps all connected places connected, as stored."""
+    roads = roads_table(spark, folder).select("road_id", "src", "dst", "length_m")
+    valid = valid_road_graph(places_table(spark, folder), roads).edges
+    forest = spanning.minimum_spanning_forest(valid.withColumnRenamed("road_id", "edge"))
+    return roads.join(forest.withColumnRenamed("edge", "road_id"), "road_id", "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from graphloom import storage
 from graphloom.functions.text import folded
 from graphloom.graph import Graph, check_vertex_ids, known_edges, preview_graph, triplets, undirected_simple_edges
-from graphloom.operators import components, propagation, ranking, structure
+from graphloom.operators import components, motifs, propagation, ranking, structure
 from graphloom.sources import tables
 
 log = logging.getLogger(__name__)
@@ -465,3 +465,21 @@ FOLLOW_CHAIN_REACH_SQL = _SIMPLE_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
 , c AS (SELECT id, count(DISTINCT origin) AS reach FROM r WHERE origin <> id GROUP BY id)
 SELECT p.person_id, CAST(coalesce(c.reach, 0) AS BIGINT) AS reach FROM people p LEFT JOIN c ON c.id = p.person_id
 """
+
+
+# Three people who follow each other in a ring, none of them back.
+FOLLOW_RING = [("a", "b"), ("b", "c"), ("c", "a")], [("b", "a"), ("c", "b"), ("a", "c")]
+
+
+def follow_motifs(spark: SparkSession, folder: str, pattern: tuple[list[motifs.Tie], list[motifs.Tie]] = FOLLOW_RING) -> DataFrame:
+    """All people who fit a pattern of wanted and forbidden follows."""
+    return motifs.find_motif(_follows(spark, folder), *pattern)
+
+
+FOLLOW_RING_SQL = _SIMPLE_SQL + """
+, f AS (SELECT DISTINCT src, dst FROM k WHERE lower(trim(relationship)) = 'follow' AND src <> dst)
+SELECT x.src AS a, y.src AS b, z.src AS c FROM f x JOIN f y ON y.src = x.dst JOIN f z ON z.src = y.dst AND z.dst = x.src
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.src = x.dst AND f.dst = x.src)
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = y.dst AND f.dst = y.src)
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = z.dst AND f.dst = z.src)
+"""

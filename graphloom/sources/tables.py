@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom import storage
 
@@ -34,3 +35,22 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame | N
     if not text:
         return None
     return spark.read.parquet(text.strip())
+
+
+def _fingerprint(table: DataFrame) -> tuple:
+    """Row count and summed row hashes, which are equal for equal rows in any order."""
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
+def publish_if_changed(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish ``df`` as table ``name`` unless the current version has the same rows; returns the current one."""
+    current = read_published(spark, folder, name)
+    base = f"{folder.rstrip('/')}/{name}"
+    version = f"{base}/v={uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    fresh = spark.read.parquet(version)
+    if current is not None and current.dtypes == fresh.dtypes and _fingerprint(current) == _fingerprint(fresh):
+        storage.remove_written(spark, version)
+        return current
+    storage.write_text_file(spark, f"{base}/_LATEST", version)
+    return fresh

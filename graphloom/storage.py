@@ -81,6 +81,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 class RoundStore:
     """Numbered snapshots of a DataFrame in one folder.
 
@@ -110,8 +116,7 @@ class RoundStore:
         if self.keep is None:
             return
         while len(self._written) > self.keep:
-            fs, jpath = _fs(self.spark, self._written.pop(0))
-            fs.delete(jpath, True)
+            remove_written(self.spark, self._written.pop(0))
 
     def completed_steps(self) -> dict[int, str]:
         steps: dict[int, str] = {}
