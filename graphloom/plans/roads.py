@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import components, paths, propagation, spanning
+from graphloom.operators import components, paths, propagation, regions, spanning
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -538,3 +538,8 @@ def road_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_road_graph(places_table(spark, folder), roads).edges
     forest = spanning.minimum_spanning_forest(valid.withColumnRenamed("road_id", "edge"))
     return roads.join(forest.withColumnRenamed("edge", "road_id"), "road_id", "left_semi")
+
+
+def road_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, region, size)``: regions of places with many roads inside and few between them."""
+    return regions.find_regions(_graph(spark, folder))
