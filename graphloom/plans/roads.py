@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import components, paths, propagation, regions, spanning
+from graphloom.operators import betweenness, components, paths, propagation, regions, spanning
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -543,3 +543,8 @@ def road_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
 def road_regions(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, region, size)``: regions of places with many roads inside and few between them."""
     return regions.find_regions(_graph(spark, folder))
+
+
+def place_betweenness(spark: SparkSession, folder: str, error: float = 0.02) -> DataFrame:
+    """``(id, share)``: the chokepoints of the road network, by their share of all cheapest routes."""
+    return betweenness.route_shares(_graph(spark, folder), error=error)
