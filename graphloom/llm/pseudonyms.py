@@ -5,10 +5,14 @@ format: a card number by a valid card number, a date by a date.  A keyed Feistel
 permutes the values of each format, so equal values get equal pseudonyms in all documents
 and different ones never collide.  E-mail names, keys and passwords are permuted in the
 same way, letter by letter within their kind.  Only the key's holder can undo it.
+
+The key comes from a table of one row that the plan only names, so neither plans nor event
+logs show it.
 """
 
 from __future__ import annotations
 
+import logging
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,30 +20,34 @@ from pyspark.sql import functions as F
 
 from graphloom.sources.tables import read_table
 
-KEY_SETTING = "spark.graphloom.pseudonym.key"
+log = logging.getLogger(__name__)
+
+KEY_SETTING = "spark.graphloom.pseudonym.secret"  # Spark hides settings with "secret" in their names
 ROUNDS = 8
 EPOCH, DAYS = "1900-01-01", 65536  # dates up to 5 June 2079 are permuted among themselves
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[/.]\d\d[/.](?:19|20)\d\d)(?!\d)"
+SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+VALID_SOCIAL = r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}$"
 PHONE = r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 HEX_KEY = r"[0-9a-f]{32,64}|[0-9A-F]{32,64}"
 SECRET = rf"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{{16}}|{HEX_KEY})(?![A-Za-z0-9])"
 PASSWORD = r"(?:password|PASSWORD)=[^\s\"']++"  # comes first, as a password can hold what looks like an address
-PATTERN = "|".join((PASSWORD, EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
+PATTERN = "|".join((PASSWORD, EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, SECRET))
 
 
-def _digest(key: str, step: Column, value: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), value), 256)
+def _digest(key: Column, step: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, step.cast("string"), value), 256)
 
 
 def _byte(digest: Column, i: Column) -> Column:
     return F.conv(F.substr(digest, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def permute_text(value: Column, key: str, letters: int = 26) -> Column:
+def permute_text(value: Column, key: Column, letters: int = 26) -> Column:
     """Another string with digits, small and capital letters in the same places.
 
     Letters stay among the first ``letters`` of the alphabet.
@@ -63,7 +71,7 @@ def permute_text(value: Column, key: str, letters: int = 26) -> Column:
     )
 
 
-def permute_number(value: Column, half: int, key: str) -> Column:
+def permute_number(value: Column, half: int, key: Column) -> Column:
     """Another whole number below ``half`` squared."""
     start = F.struct(F.floor(value / half).cast("long").alias("a"), (value % half).cast("long").alias("b"))
 
@@ -80,6 +88,12 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), double), F.lit(0), lambda total, x: total + x.cast("int"))
 
 
+def permute_social(number: Column, key: Column) -> Column:
+    """Another valid social security number: permuted until it is one, which takes one step mostly."""
+    again = lambda n: permute_text(n, key)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(9)), again(number), lambda n, _: F.when(n.rlike(VALID_SOCIAL), n).otherwise(again(n)))
+
+
 def _refill(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced by ``digits`` one by one."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
@@ -92,7 +106,7 @@ def _refill(form: Column, digits: Column) -> Column:
     return F.aggregate(F.split(form, ""), start, put, lambda s: s["out"])
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column) -> Column:
     """What stands for a piece of text that :data:`PATTERN` found; as it was if it fails its check."""
     digits = F.regexp_replace(found, r"\D", "")
     payload = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
@@ -116,6 +130,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(r"^\d+(\.\d+){3}$"), F.when(F.forall(octets, lambda x: x < 256), dotted).otherwise(found))
         .when(found.rlike(r"^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), permute_text(F.substr(found, F.lit(5)), key)))
         .when(found.rlike(f"^(?:{HEX_KEY})$"), permute_text(found, key, letters=6))
+        .when(found.rlike(f"^(?:{SOCIAL})$"), F.when(found.rlike(VALID_SOCIAL), permute_social(found, key)).otherwise(found))
         .when(found.rlike(f"^(?:{PHONE})$"), phone)
         .when(found.rlike(f"^(?:{CARD})$"), F.when(luhn_sum(digits) % 10 == 0, card).otherwise(found))
         .when(found.rlike(f"^(?:{DATE})$"), result)
@@ -123,7 +138,7 @@ def pseudonym(found: Column, key: str) -> Column:
     )
 
 
-def pseudonymised(text: Column, key: str) -> Column:
+def pseudonymised(text: Column, key: Column) -> Column:
     """``text`` with pseudonyms in place of personal data; NULL stays NULL."""
     found = F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), lambda m: pseudonym(m, key))
     between = F.split(text, PATTERN, -1)
@@ -133,12 +148,17 @@ def pseudonymised(text: Column, key: str) -> Column:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key; without one, a new key, which links values within one call only."""
-    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so these pseudonyms won't match those of other runs", KEY_SETTING)
+    return key or secrets.token_hex(16)
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in its text column; all other columns stay as they are."""
-    return docs.withColumn(text, pseudonymised(F.col(text), key))
+    hidden = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    name = "_key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return docs.withColumn(name, hidden).withColumn(text, pseudonymised(F.col(text), F.col(name))).drop(name)
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:

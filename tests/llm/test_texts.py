@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from graphloom.llm.near_duplicates import near_duplicates, plausible, sketches
 from graphloom.llm.packing import pack_documents, plan_sequences
-from graphloom.llm.pseudonyms import luhn_sum, pseudonymise
+from graphloom.llm.pseudonyms import VALID_SOCIAL, luhn_sum, pseudonymise
 from graphloom.llm.quality_classifier import quality_scores
 from graphloom.llm.quality_rules import judge_by_rules, vote_weights
 from graphloom.llm.repeated_passages import remove_repeated_passages
@@ -183,6 +183,20 @@ def test_pseudonyms_replace_capital_keys_and_whole_passwords(spark):
     assert re.fullmatch(r"PASSWORD=[A-Z]@[A-Z]{3}", out[3]) and "@BCD" not in out[3]
 
 
+def test_social_security_numbers_stay_valid_and_the_key_stays_hidden(spark, capfd):
+    # The numbers are made up for this test.
+    numbers = [f"{a:03}-{g:02}-{n:04}" for a, g, n in zip(range(1, 600, 7), range(1, 90), range(1, 9000, 97), strict=False)]
+    df = spark.createDataFrame([(1, " ".join(numbers)), (2, numbers[3] + ", 000-12-3456 and 1-234-56-7890")], "doc_id long, text string")
+    hidden = pseudonymise(df, "a key nobody may see")
+    first, second = [r["text"] for r in hidden.orderBy("doc_id").collect()]
+    others = first.split(" ")
+    assert len(set(others)) == len(numbers) and all(re.fullmatch(VALID_SOCIAL, n) for n in others) and not set(others) & set(numbers)
+    assert second == others[3] + ", 000-12-3456 and 1-234-56-7890"
+    hidden.explain("extended")
+    plan = capfd.readouterr().out + str(hidden._jdf.queryExecution())
+    assert "Physical Plan" in plan and "nobody may see" not in plan
+
+
 def test_mix_meets_the_targets(spark, docs):
     from pyspark.sql import functions as F
 
