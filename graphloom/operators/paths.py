@@ -108,7 +108,8 @@ def paths_from_tree(tree: DataFrame, names: DataFrame | None = None, store: stor
     Each row holds the route from (but excluding) its ``anc`` to itself; every
     round replaces ``anc`` by the ancestor's ``anc`` and prepends its route, so
     the longest route of h hops is complete after about log2(h) rounds.
-    Unreachable vertices (NULL cost) get NULL paths.
+    Unreachable vertices (NULL cost) get NULL paths.  A ``store`` of a stopped run on the
+    same tree resumes after its last completed round.
     """
     spark = tree.sparkSession
     store = store or storage.RoundStore(spark, storage.new_work_dir(spark, "paths"))
@@ -117,8 +118,9 @@ def paths_from_tree(tree: DataFrame, names: DataFrame | None = None, store: stor
     if names is not None:
         reached = reached.join(names.select("id", "name"), "id", "left")
         cols.append(F.array(F.col("name")).alias("path_names"))
-    state = store.save(reached.select(*cols), 0)
-    step = 0
+    step, state = store.latest() or (0, None)
+    if state is None:
+        state = store.save(reached.select(*cols), 0)
     while state.where(F.col("anc").isNotNull()).limit(1).count() > 0:
         up_cols = [F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("path").alias("up")]
         if names is not None:

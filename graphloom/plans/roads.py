@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import betweenness, components, paths, propagation, regions, spanning
+from graphloom.operators import betweenness, components, coverage, paths, propagation, regions, spanning
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -360,6 +360,15 @@ def road_path_report(spark: SparkSession, folder: str, source: int = DEFAULT_SOU
     return path_report_lines(routes, place_vertices(places), _source_name(places, source))
 
 
+def _claim_folder(spark: SparkSession, work_dir: str, source: int) -> None:
+    """Note the source in a job's folder; a folder with the rounds of another source is refused."""
+    path = f"{work_dir}/source"
+    before = storage.read_text_file(spark, path)
+    if before is not None and before.strip() != str(source):
+        raise ValueError(f"{work_dir} holds routes from {before.strip()}, not from {source}")
+    storage.write_text_file(spark, path, str(source))
+
+
 def road_cost_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE, work_dir: str | None = None) -> DataFrame:
     """Validate roads, compute costs from ``source``, write the cost table and report lines.
 
@@ -368,6 +377,7 @@ def road_cost_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE
     completed round and gives the same rows.
     """
     work_dir = work_dir or storage.new_work_dir(spark, "road-cost")
+    _claim_folder(spark, work_dir, source)
     places, roads = places_table(spark, folder), roads_table(spark, folder)
     problems = spark.read.parquet(tables.publish_table(spark, road_problems(places, roads), work_dir, "invalid_roads"))
     log.info("invalid roads set aside: %d", problems.count())
@@ -389,14 +399,21 @@ def publish_report(spark: SparkSession, table: DataFrame, folder: str) -> str:
 
 
 def road_route_job(spark: SparkSession, folder: str, source: int = DEFAULT_SOURCE, work_dir: str | None = None) -> DataFrame:
-    """Validate roads, find every cheapest route from ``source``, write routes and report lines."""
+    """Validate roads, find every cheapest route from ``source``, write routes and report lines.
+
+    A rerun with the same folder resumes the search, or the joining of routes, after its
+    last completed round.
+    """
     work_dir = work_dir or storage.new_work_dir(spark, "road-route")
+    _claim_folder(spark, work_dir, source)
     places, roads = places_table(spark, folder), roads_table(spark, folder)
     problems = spark.read.parquet(tables.publish_table(spark, road_problems(places, roads), work_dir, "invalid_roads"))
     log.info("invalid roads set aside: %d", problems.count())
     g = valid_road_graph(places, roads)
-    tree = paths.shortest_path_tree(g, source, store=storage.RoundStore(spark, f"{work_dir}/rounds"))
-    tree = storage.materialize(spark, tree, "tree", work_dir)
+    trees = storage.RoundStore(spark, f"{work_dir}/tree")
+    _, tree = trees.latest() or (0, None)
+    if tree is None:
+        tree = trees.save(paths.shortest_path_tree(g, source, store=storage.RoundStore(spark, f"{work_dir}/rounds")), 0)
     names = g.vertices.select("id", "name")
     routes = tree.join(paths.paths_from_tree(tree, names, storage.RoundStore(spark, f"{work_dir}/doubling")), "id")
     lines = path_report_lines(routes, names, _source_name(places, source))
@@ -548,3 +565,11 @@ def road_regions(spark: SparkSession, folder: str) -> DataFrame:
 def place_betweenness(spark: SparkSession, folder: str, error: float = 0.02) -> DataFrame:
     """``(id, share)``: the chokepoints of the road network, by their share of all cheapest routes."""
     return betweenness.route_shares(_graph(spark, folder), error=error)
+
+
+def station_sites(spark: SparkSession, folder: str, stations: int = 10, reach: int = 2000) -> DataFrame:
+    """``(rank, id, new_people, served_people)``: where stations put the most further people within ``reach`` metres."""
+    graph = _graph(spark, folder)
+    people = graph.vertices.select("id", F.col("value").cast("bigint").alias("worth"))
+    chosen = coverage.best_sites(coverage.within_reach(graph, reach), people, stations)
+    return chosen.withColumnsRenamed({"added": "new_people", "total": "served_people"})
