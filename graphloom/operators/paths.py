@@ -64,22 +64,28 @@ def shortest_path_costs(graph: Graph, source, weight: str = "weight", check: boo
 
 
 def shortest_path_tree(
-    graph: Graph, source, weight: str = "weight", check: bool = True, store: storage.RoundStore | None = None
+    graph: Graph, source, weight: str = "weight", check: bool = True, store: storage.RoundStore | None = None, start: DataFrame | None = None
 ) -> DataFrame:
     """``(id, cost, hops, predecessor)``.
 
     ``hops`` is the fewest edges among cheapest routes (found by minimising
     the pair (cost, hops), which also keeps zero-weight cycles out of the
     tree); ``predecessor`` is the smallest id one hop nearer on such a route.
+    ``start`` may give ``(id, cost, hops)`` of routes that are known to exist, so that only
+    what is still to improve takes rounds.
     """
     require_vertex(graph.vertices, source)
     if check:
         _check_weights(graph.edges, weight)
     g = _weighted(graph, weight)
     span = F.lit(_HOPS_SPAN).cast(_PACKED)
+    vertices, init = g.vertices, F.when(F.col("id") == F.lit(source), F.lit(0).cast(_PACKED))
+    if start is not None:
+        known = (F.col("cost").cast(_PACKED) * span + F.col("hops").cast(_PACKED)).cast(_PACKED)
+        vertices, init = vertices.join(start.select("id", known.alias("known")), "id", "left"), F.coalesce(init, "known")
     state = pregel(
-        g,
-        init=F.when(F.col("id") == F.lit(source), F.lit(0).cast(_PACKED)),
+        Graph(vertices, g.edges),
+        init=init,
         send=F.col("src.state") + F.col("edge.w").cast(_PACKED) * span + F.lit(1).cast(_PACKED),
         merge=F.min,
         update=lambda s, m: F.least(s, m),
@@ -102,6 +108,32 @@ def shortest_path_tree(
     return dist.join(tight.withColumnRenamed("dst", "id"), "id", "left").select("id", "cost", "hops", "predecessor")
 
 
+def intact_routes(tree: DataFrame, graph: Graph, weight: str = "weight") -> DataFrame:
+    """``(id, cost, hops)`` of the routes in ``tree`` that ``graph`` still has at the same cost.
+
+    ``tree`` comes from :func:`shortest_path_tree` on an earlier state of the graph.  A route
+    is lost if any of its steps is; looking twice as far up the tree each round finds that
+    out in few rounds.
+    """
+    spark = tree.sparkSession
+    store = storage.RoundStore(spark, storage.new_work_dir(spark, "intact-routes"))
+    reached = tree.where(F.col("cost").isNotNull())
+    above = reached.select(F.col("id").alias("predecessor"), F.col("cost").alias("above"))
+    last = reached.join(above, "predecessor").select(F.col("predecessor").alias("src"), F.col("id").alias("dst"), (F.col("cost") - F.col("above")).alias("w"))
+    edges = graph.edges.select("src", "dst", F.col(weight).cast("bigint").alias("w"))
+    kept = last.join(edges, ["src", "dst", "w"], "left_semi").select(F.col("dst").alias("id"), F.lit(True).alias("kept"))
+    state = reached.join(kept, "id", "left").select(
+        "id", "cost", "hops", F.col("predecessor").alias("up"), (F.col("predecessor").isNull() | F.col("kept").isNotNull()).alias("intact")
+    )
+    state, step = store.save(state, 0), 0
+    while not state.where("intact AND up IS NOT NULL").isEmpty():
+        further = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("intact").alias("up_intact"))
+        step += 1
+        joined = state.join(further, "up", "left")
+        state = store.save(joined.select("id", "cost", "hops", F.col("next").alias("up"), (F.col("intact") & F.coalesce("up_intact", F.lit(True))).alias("intact")), step)
+    return state.where("intact").select("id", "cost", "hops")
+
+
 def paths_from_tree(tree: DataFrame, names: DataFrame | None = None, store: storage.RoundStore | None = None) -> DataFrame:
     """``(id, path[, path_names])`` from a predecessor tree by pointer doubling.
 

@@ -573,3 +573,40 @@ def station_sites(spark: SparkSession, folder: str, stations: int = 10, reach: i
     people = graph.vertices.select("id", F.col("value").cast("bigint").alias("worth"))
     chosen = coverage.best_sites(coverage.within_reach(graph, reach), people, stations)
     return chosen.withColumnsRenamed({"added": "new_people", "total": "served_people"})
+
+
+def closed_ferries(roads: DataFrame) -> DataFrame:
+    """``(road_id, new_length)`` that closes every ferry."""
+    return roads.where("kind = 'ferry'").select("road_id", F.lit(None).cast("int").alias("new_length"))
+
+
+def route_update_job(
+    spark: SparkSession, folder: str, changes: DataFrame | None = None, source: int = DEFAULT_SOURCE, table_dir: str | None = None
+) -> DataFrame:
+    """``(id, old_cost, new_cost)`` of every place whose cheapest route from ``source`` changes its cost.
+
+    ``changes`` has ``(road_id, new_length)``, NULL for a closed road; by default all ferries
+    stop.  The table of routes under ``table_dir`` is brought up to date, or first built if
+    there is none.  Changes stay in force in later runs on the same folder, until another
+    length is given.  Only routes over a changed road, and those that get cheaper, are
+    searched again.
+    """
+    table_dir = table_dir or storage.new_work_dir(spark, "route-update")
+    _claim_folder(spark, table_dir, source)
+    places, roads = places_table(spark, folder), roads_table(spark, folder)
+    old = tables.read_published(spark, table_dir, "routes")
+    if old is None:
+        built = paths.shortest_path_tree(valid_road_graph(places, roads), source)
+        old = spark.read.parquet(tables.publish_table(spark, built, table_dir, "routes"))
+    changes = (closed_ferries(roads) if changes is None else changes).select("road_id", "new_length")
+    past = tables.read_published(spark, table_dir, "changes")
+    if past is not None:
+        changes = changes.unionByName(past.join(changes, "road_id", "left_anti"))
+    changes = spark.read.parquet(tables.publish_table(spark, changes, table_dir, "changes")).withColumn("changed", F.lit(True))
+    length = F.when(F.col("changed"), F.col("new_length")).otherwise(F.col("length_m")).alias("length_m")
+    changed = storage.materialize(spark, roads.join(changes, "road_id", "left").select("road_id", "src", "dst", length), "changed-roads")
+    graph = valid_road_graph(places, changed)
+    updated = paths.shortest_path_tree(graph, source, start=paths.intact_routes(old, graph))
+    new = spark.read.parquet(tables.publish_table(spark, updated, table_dir, "routes"))
+    costs = old.select("id", F.col("cost").alias("old_cost")).join(new.select("id", F.col("cost").alias("new_cost")), "id")
+    return costs.where("NOT (old_cost <=> new_cost)")

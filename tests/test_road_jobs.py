@@ -3,11 +3,14 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from graphloom import storage
+from graphloom.operators import paths
 from graphloom.operators.coverage import best_sites
 from graphloom.plans import roads
+from graphloom.sources import tables
 
 
 @pytest.mark.parametrize("table", ["small", "odd"])
@@ -53,3 +56,28 @@ def test_a_stopped_route_job_resumes_its_rounds(spark, small, monkeypatch):
     assert saved[0] == ("doubling", 2) and all(name == "doubling" for name, _ in saved)
     with pytest.raises(ValueError, match="not from 6"):
         roads.road_route_job(spark, small, source=6, work_dir=work)
+
+
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_updated_routes_equal_a_full_search(spark, request, table):
+    folder = request.getfixturevalue(table)
+    work = storage.new_work_dir(spark, "updated-routes")
+    places, stored = roads.places_table(spark, folder), roads.roads_table(spark, folder)
+    before = {r["id"]: r for r in paths.shortest_path_tree(roads.valid_road_graph(places, stored), 3).collect()}
+    ids = sorted(r["road_id"] for r in brute.table(folder, "roads"))
+    some = {i: (None, 0, 7, 40000)[k % 4] for k, i in enumerate(ids[::9])}  # closed, free, shorter or longer
+    changes = spark.createDataFrame(list(some.items()), "road_id long, new_length int")
+    changed = stored.join(changes.withColumn("new", F.lit(True)), "road_id", "left").withColumn("length_m", F.when(F.col("new"), F.col("new_length")).otherwise(F.col("length_m")))
+    want = {r["id"]: r for r in paths.shortest_path_tree(roads.valid_road_graph(places, changed), 3).collect()}
+    if table == "odd":  # one half of the changes after the other
+        roads.route_update_job(spark, folder, changes.where("road_id % 2 = 0"), table_dir=work)
+        roads.route_update_job(spark, folder, changes.where("road_id % 2 = 1"), table_dir=work)
+    else:
+        got = {r["id"]: (r["old_cost"], r["new_cost"]) for r in roads.route_update_job(spark, folder, changes, table_dir=work).collect()}
+        assert got == {i: (before[i]["cost"], want[i]["cost"]) for i in want if before[i]["cost"] != want[i]["cost"]} and got
+    assert {r["id"]: r for r in tables.read_published(spark, work, "routes").collect()} == want
+
+
+def test_stopped_ferries_never_shorten_a_route(spark, small):
+    rows = roads.route_update_job(spark, small).collect()
+    assert all(r["old_cost"] is not None and (r["new_cost"] is None or r["new_cost"] > r["old_cost"]) for r in rows)
