@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import betweenness, components, coverage, paths, propagation, regions, spanning
+from graphloom.operators import betweenness, components, coverage, paths, propagation, regions, spanning, weak_points
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -567,6 +567,16 @@ def place_betweenness(spark: SparkSession, folder: str, error: float = 0.02) ->
     return betweenness.route_shares(_graph(spark, folder), error=error)
 
 
+def network_weak_points(spark: SparkSession, folder: str) -> DataFrame:
+    """``(kind, place, neighbour, cut_off)``: the roads and places whose loss splits the network.
+
+    A ``road`` joins ``place`` and ``neighbour``; ``cut_off`` places would lose the largest part left.
+    """
+    weak = weak_points.weak_points(_graph(spark, folder))
+    kind = F.when(F.col("neighbour").isNull(), "place").otherwise("road").alias("kind")
+    return weak.select(kind, F.col("id").alias("place"), "neighbour", "cut_off")
+
+
 def station_sites(spark: SparkSession, folder: str, stations: int = 10, reach: int = 2000) -> DataFrame:
     """``(rank, id, new_people, served_people)``: where stations put the most further people within ``reach`` metres."""
     graph = _graph(spark, folder)
