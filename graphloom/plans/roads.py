@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom import storage
 from graphloom.graph import Graph, attach_labels, edge_table, fill_missing_vertices, vertex_table
-from graphloom.operators import betweenness, components, coverage, paths, propagation, regions, spanning, weak_points
+from graphloom.operators import betweenness, components, coverage, distances, paths, propagation, regions, spanning, weak_points
 from graphloom.operators.messaging import pregel
 from graphloom.sources import tables, tsv
 
@@ -577,6 +577,22 @@ def network_weak_points(spark: SparkSession, folder: str) -> DataFrame:
     return weak.select(kind, F.col("id").alias("place"), "neighbour", "cut_off")
 
 
+def distance_index(spark: SparkSession, folder: str, requests: DataFrame | None = None, index_dir: str | None = None) -> DataFrame:
+    """``(from_id, to_id, cost)``: the cheapest route for each request, by default the way back along every road.
+
+    ``requests`` has ``(from_id, to_id)``.  The index is written under ``index_dir``; once it
+    is there, requests are answered from it alone.
+    """
+    index_dir = index_dir or storage.new_work_dir(spark, "distance-index")
+    labels = tables.read_published(spark, index_dir, "labels")
+    if labels is None:
+        built = distances.distance_labels(_graph(spark, folder))
+        labels = spark.read.parquet(tables.publish_table(spark, built, index_dir, "labels"))
+    if requests is None:
+        requests = _graph(spark, folder).edges.select(F.col("dst").alias("from_id"), F.col("src").alias("to_id"))
+    return distances.route_costs(labels, requests)
+
+
 def station_sites(spark: SparkSession, folder: str, stations: int = 10, reach: int = 2000) -> DataFrame:
     """``(rank, id, new_people, served_people)``: where stations put the most further people within ``reach`` metres."""
     graph = _graph(spark, folder)
