@@ -3,17 +3,17 @@
 Every task could send its own best rows for every query, but most of them would lose
 against other tasks' rows.  The search has three phases instead (after Cao and Wang, 2004):
 
-1. Each task gathers a list of its best scores per query, numbers only.
+1. Each block of rows gives a list of its best scores per query, numbers only.
 2. The k-th best of all lists is a safe cutoff: no row below it can be in the result.
-   It is broadcast, and tasks collect the rows that reach it.
+   It goes to all tasks with the queries, and they collect the rows that reach it.
 3. The collected scores are resolved exactly and ranked.
 
-Queries are taken in blocks of a fixed size, which bounds what is broadcast and held.
+Queries and rows are packed into blocks of bounded size.  Spark deals the pairs of blocks to
+tasks, so that neither vectors nor scores pass through the driver.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphloom import storage
 from graphloom.sources.tables import read_table
 
-QUERY_BLOCK, ROW_BLOCK = 4096, 1024
+BLOCK, ROW_BLOCK, BLOCK_NUMBERS = 4096, 1024, 1 << 20  # vectors in a block, those scored at once, numbers in a block
 _EPS = 2.0**-52
 
 
@@ -33,36 +34,48 @@ def _vectors(ids: pa.Array, lists: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
     size = np.where(ids.is_null().to_numpy(zero_copy_only=False), 0, size)
     for d in np.unique(size[size > 0]).tolist():
         at = np.flatnonzero(size == d)
-        for i in range(0, len(at), ROW_BLOCK):
-            rows = pa.array(at[i : i + ROW_BLOCK])
+        most = max(1, min(BLOCK, BLOCK_NUMBERS // d))
+        for i in range(0, len(at), most):
+            rows = pa.array(at[i : i + most])
             matrix = lists.take(rows).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
             good = np.isfinite(matrix).all(1)
-            yield ids.take(rows).to_numpy(zero_copy_only=False)[good], matrix[good]
-
-
-class QueryBlock:
-    """Some queries, grouped by the length of their vectors."""
-
-    def __init__(self, ids: pa.Array, lists: pa.Array):
-        self.ids, self.groups, n = [], {}, 0
-        found: dict[int, list[np.ndarray]] = {}
-        for own, matrix in _vectors(ids, lists):
-            found.setdefault(matrix.shape[1], []).append(matrix)
-            self.groups.setdefault(matrix.shape[1], []).append(np.arange(n, n + len(own)))
-            self.ids.append(own)
-            n += len(own)
-        self.ids = np.concatenate(self.ids) if self.ids else np.zeros(0, np.int64)
-        self.groups = {d: (np.concatenate(self.groups[d]), np.concatenate(m)) for d, m in found.items()}
-
-    def scores(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """``(queries, row ids, vectors, scores, error bounds)``; a query's own row scores minus infinity."""
-        for ids, rows in _vectors(batch.column(0), batch.column(1)):
-            if rows.shape[1] in self.groups and len(ids):
-                queries, matrix = self.groups[rows.shape[1]]
-                score = matrix @ rows.T
-                score[self.ids[queries][:, None] == ids] = -np.inf
-                norms = np.linalg.norm(matrix, axis=1)[:, None] * np.linalg.norm(rows, axis=1)
-                yield queries, ids, rows, score, norms * (rows.shape[1] + 2) * _EPS
+            if good.any():
+                yield ids.take(rows).to_numpy(zero_copy_only=False)[good], matrix[good]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for ids, matrix in _vectors(batch.column(0), batch.column(1)):
+            columns = [pa.array([matrix.shape[1]], pa.int32()), pa.array([ids.astype(np.int64).tobytes()]), pa.array([matrix.tobytes()])]
+            yield pa.RecordBatch.from_arrays(columns, ["size", "ids", "numbers"])
+
+
+def _blocks(vectors: DataFrame, name: str, folder: str) -> DataFrame:
+    """``(block, size, ids, numbers)``: up to 4,096 vectors of one length in each row."""
+    packed = vectors.select("vec_id", "vector").mapInArrow(_pack, "size int, ids binary, numbers binary")
+    return storage.materialize(vectors.sparkSession, packed.withColumn("block", F.monotonically_increasing_id()), name, folder)
+
+
+class BlockPair:
+    """A block of queries and a block of rows, as ``row`` of a batch gives them."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        def read(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(batch.column(name)[row].as_buffer(), dtype)
+
+        size = batch.column("size")[row].as_py()
+        self.block = batch.column("block")[row].as_py()
+        self.queries, self.ids = read("query_ids", np.int64), read("ids", np.int64)
+        self.matrix, self.rows = read("query_numbers", float).reshape(-1, size), read("numbers", float).reshape(-1, size)
+
+    def scores(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(row ids, vectors, scores, error bounds)``; a query's own row scores minus infinity."""
+        lengths = np.linalg.norm(self.matrix, axis=1)[:, None]
+        for i in range(0, len(self.ids), ROW_BLOCK):
+            ids, rows = self.ids[i : i + ROW_BLOCK], self.rows[i : i + ROW_BLOCK]
+            score = self.matrix @ rows.T
+            score[self.queries[:, None] == ids] = -np.inf
+            yield ids, rows, score, lengths * np.linalg.norm(rows, axis=1) * (rows.shape[1] + 2) * _EPS
 
 
 def _exact(queries: np.ndarray, rows: np.ndarray, score: np.ndarray, error: np.ndarray) -> np.ndarray:
@@ -72,6 +85,12 @@ def _exact(queries: np.ndarray, rows: np.ndarray, score: np.ndarray, error: np.n
     return queries.astype(np.int64) @ rows.astype(np.int64).T
 
 
+def _same_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    for batch in batches:
+        sizes = zip(batch.column("size").to_pylist(), batch.column("query_size").to_pylist(), strict=True)
+        yield from ((batch, row) for row, (a, b) in enumerate(sizes) if a == b)
+
+
 def nearest(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best rows by inner product.
 
@@ -80,48 +99,45 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     that are NULL, empty or hold a missing or non-finite component take no part, and
     vectors of different lengths are not compared.  Products beyond 64 bits wrap around.
     """
-    spark = rows.sparkSession
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    for some in itertools.batched(queries.select("vec_id", "vector").toLocalIterator(), QUERY_BLOCK):
-        block = QueryBlock(pa.array([r[0] for r in some], pa.int64()), pa.array([r[1] for r in some], pa.list_(pa.float64())))
-        if len(block.ids):
-            found = found.unionByName(_collect(spark, block, rows.select("vec_id", "vector"), k))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _collect(spark: SparkSession, block: QueryBlock, rows: DataFrame, k: int) -> DataFrame:
-    shared = spark.sparkContext.broadcast(block)
+    work = storage.new_work_dir(rows.sparkSession, "nearest")
+    asked = _blocks(queries, "queries", work).withColumnsRenamed({"size": "query_size", "ids": "query_ids", "numbers": "query_numbers"})
+    given = _blocks(rows, "rows", work).drop("block")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(shared.value.ids), k), -np.inf)
-        for batch in batches:
-            for queries, _, _, score, error in shared.value.scores(batch):
-                both = np.concatenate([best[queries], score - error], axis=1)
-                best[queries] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
-        query, place = np.nonzero(best > -np.inf)
-        yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(best[query, place])], ["query", "score"])
-
-    by_score = Window.partitionBy("query").orderBy(F.desc("score"))
-    lists = rows.mapInArrow(gather, "query long, score double")
-    cutoff = np.full(len(block.ids), -np.inf)
-    for r in lists.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k).collect():
-        cutoff[r["query"]] = r["score"]
-    safe = spark.sparkContext.broadcast(cutoff)
+        for batch, row in _same_size(batches):
+            pair = BlockPair(batch, row)
+            best = np.full((len(pair.queries), k), -np.inf)
+            for _, _, score, error in pair.scores():
+                both = np.concatenate([best, score - error], axis=1)
+                best = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+            query, place = np.nonzero(best > -np.inf)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(query), pair.block)), pa.array(query), pa.array(best[query, place])], ["block", "query", "score"])
+
+    by_score = Window.partitionBy("block", "query").orderBy(F.desc("score"))
+    lists = given.crossJoin(asked).mapInArrow(gather, "block long, query long, score double")
+    cutoff = lists.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k)
+    cutoffs = cutoff.groupBy("block").agg(F.collect_list(F.struct("query", "score")).alias("cutoffs"))
+    informed = storage.materialize(rows.sparkSession, asked.join(cutoffs, "block", "left"), "cutoffs", work)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.zeros((3, 0), np.int64)
-        for batch in batches:
-            for queries, ids, vectors, score, error in shared.value.scores(batch):
-                exact = _exact(shared.value.groups[vectors.shape[1]][1], vectors, score, error)
-                q, r = np.nonzero((score > -np.inf) & (score + error >= safe.value[queries][:, None]))
-                kept = np.concatenate([kept, np.stack([queries[q], ids[r], exact[q, r]])], axis=1)
+        for batch, row in _same_size(batches):
+            pair = BlockPair(batch, row)
+            safe = np.full((len(pair.queries), 1), -np.inf)
+            known = batch.column("cutoffs")[row].values
+            if known is not None:
+                safe[known.field("query").to_numpy(), 0] = known.field("score").to_numpy()
+            kept = np.zeros((3, 0), np.int64)
+            for ids, vectors, score, error in pair.scores():
+                q, r = np.nonzero((score > -np.inf) & (score + error >= safe))
+                kept = np.concatenate([kept, np.stack([q, ids[r], _exact(pair.matrix, vectors, score, error)[q, r]])], axis=1)
                 kept = kept[:, np.lexsort((kept[1], -kept[2], kept[0]))]
                 kept = kept[:, np.arange(kept.shape[1]) - np.searchsorted(kept[0], kept[0]) < k]
-        columns = [pa.array(shared.value.ids[kept[0]], pa.int64()), *map(pa.array, kept[1:])]
-        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+            columns = [pa.array(pair.queries[kept[0]]), *map(pa.array, kept[1:])]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-    return rows.mapInArrow(collect, "query_id long, vec_id long, score long")
+    found = given.crossJoin(informed).mapInArrow(collect, "query_id long, vec_id long, score long")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

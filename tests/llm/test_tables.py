@@ -23,6 +23,20 @@ def test_nearest_equals_brute_force_with_ties_and_odd_rows(spark):
             assert got.pop(q) == [(i, -s) for s, i in scores[:5]]
     assert got == {}
     assert nearest(table.limit(0), table, 5).collect() == []
+    assert nearest(table, table.limit(0), 5).collect() == []
+
+
+def test_nearest_over_many_blocks_and_two_lengths(spark):
+    pick = random.Random(4)
+    large = 2**30  # products of such numbers are not exact as floats
+    rows = {i: [float(pick.randint(-large, large)) for _ in range(3)] for i in range(150)} | {200 + i: [float(i), 1.0] for i in range(3)}
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<double>").repartition(6)
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest(table, table, 4).collect()}
+    want = {}
+    for q, v in rows.items():
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(v, w, strict=True)), i) for i, w in rows.items() if i != q and len(w) == len(v))
+        want |= {(q, rank): (i, -s) for rank, (s, i) in enumerate(scores[:4], 1)}
+    assert got == want
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
