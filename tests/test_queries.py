@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from graphloom import storage
 from graphloom.graph import Graph
-from graphloom.operators import paths
+from graphloom.operators import paths, ranking
 from graphloom.plans import learning, link_log, roads, social, wiki, wiki_rank, wiki_structure
 from graphloom.sources import tsv
 
@@ -339,10 +339,7 @@ def test_duplicate_titles_equal_a_plain_python_grouping(spark, odd):
 
 
 def test_link_suggestions_are_unlinked_two_hop_pairs(spark, small):
-    _, edges = brute.wiki(small)
-    import re
-
-    digits = [(int(s), int(d)) for s, d in edges if re.fullmatch("[0-9]+", s) and re.fullmatch("[0-9]+", d)]
+    digits = [(r["src"], r["dst"]) for r in link_log.link_event_merge(spark, small).collect()]  # links after the whole log
     linked = set(digits)
     out = defaultdict(set)
     for s, d in digits:
@@ -382,6 +379,21 @@ def test_refreshed_pagerank_covers_the_merged_graph(spark, small):
     assert sum(scores.values()) == pytest.approx(len(ids))
 
 
+def test_refreshed_pagerank_continues_the_same_rounds(spark, small, tmp_path):
+    from graphloom.streaming import link_stream
+
+    for name in ("article_lines", "link_lines", "link_events"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        if name == "link_events":  # made up for the test: events that change nothing
+            table = table.withColumn("op", F.lit("none"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["id"]: r["pagerank"] for r in link_stream.streaming_pagerank_refresh(spark, str(tmp_path), rounds_per_batch=3).collect()}
+    links = link_log.export_pairs(spark, small)
+    articles = wiki.wiki_graph(spark, small).vertices.select(link_log.digit_id(F.col("id")).alias("id")).dropna().distinct()
+    want = {r["id"]: r["pagerank"] for r in ranking.pagerank(Graph(articles, links), 13).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
 def test_hub_and_authority_scores_equal_power_iteration(spark, small):
     import numpy as np
 
