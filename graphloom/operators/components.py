@@ -94,13 +94,22 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
     recoloured until no vertex is left.  Vertices without an in-edge or
     out-edge among the remaining ones are single-vertex components and are
     peeled off first.
+
+    Colours are compared by codes in random order.  With ids that ascend along a one-way
+    chain, each pass would find one root only; so each splits what is left of the chain,
+    and the passes grow with the logarithm of its length.
     """
     spark = graph.vertices.sparkSession
     work = storage.new_work_dir(spark, "scc")
     rounds = storage.RoundStore(spark, f"{work}/remaining", keep=None)
     found = storage.RoundStore(spark, f"{work}/found", keep=None)
+    shuffled = graph.vertices.select("id").repartition("id").sortWithinPartitions(F.xxhash64("id"))
+    codes = storage.materialize(spark, shuffled.withColumn("code", F.monotonically_increasing_id()), "codes", work)
     edges = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    remaining = rounds.save(graph.vertices.select("id"), 0)
+    for end in ("src", "dst"):
+        edges = edges.join(codes.withColumnsRenamed({"id": end, "code": f"{end}_code"}), end)
+    edges = edges.select(F.col("src_code").alias("src"), F.col("dst_code").alias("dst"))
+    remaining = rounds.save(codes.select(F.col("code").alias("id")), 0)
     redges = storage.materialize(spark, edges, "edges", work)
     step = 0
     while remaining.limit(1).count() > 0:
@@ -142,6 +151,8 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
             "edges",
             work,
         )
-    return with_sizes(found.read_all())
+    members = codes.join(found.read_all().withColumnsRenamed({"id": "code", "component": "root"}), "code")
+    named = members.groupBy("root").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return members.join(named, "root").select("id", "component", "size")
 
 

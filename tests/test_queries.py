@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from graphloom import storage
 from graphloom.graph import Graph
-from graphloom.operators import paths, ranking
+from graphloom.operators import components, paths, ranking
 from graphloom.plans import learning, link_log, roads, social, wiki, wiki_rank, wiki_structure
 from graphloom.sources import tsv
 
@@ -163,6 +163,17 @@ def test_routes_follow_valid_roads_and_sum_to_cost(spark, small):
         assert sum(best[(a, b)] for a, b in zip(r["path"], r["path"][1:])) == r["cost"]
 
 
+def test_strong_components_of_a_long_one_way_chain(spark, monkeypatch):
+    passes, label = [], components._min_label
+    monkeypatch.setattr(components, "_min_label", lambda *given: passes.append(1) or label(*given))
+    rings = [(3 * i + a, 3 * i + b) for i in range(10) for a, b in ((0, 1), (1, 2), (2, 0))]  # ten rings of three, each linked to the next
+    edges = rings + [(3 * i + 2, 3 * i + 3) for i in range(9)] + [(29, 80), (5, 5)]
+    graph = Graph(spark.createDataFrame([(v,) for v in [*range(30), 80, 90]], "id long"), spark.createDataFrame(edges, "src long, dst long"))
+    got = {r["id"]: (r["component"], r["size"]) for r in components.strongly_connected_components(graph).collect()}
+    assert got == {v: (v - v % 3, 3) for v in range(30)} | {80: (80, 1), 90: (90, 1)}
+    assert len(passes) < 8
+
+
 def test_strong_components_equal_mutual_reachability(spark, small):
     places, adj = _road_adj(small)
     out = {p: {d for d, _ in adj[p]} for p in places}
