@@ -4,6 +4,7 @@ import datetime
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,7 +12,7 @@ import brute
 from graphloom.operators.motifs import find_motif, join_order
 from graphloom.operators.similarity import most_cocited
 from graphloom.operators.spanning import minimum_spanning_forest
-from graphloom.plans import link_history, link_log, roads, social, wiki_structure
+from graphloom.plans import learning, link_history, link_log, roads, social, wiki_structure
 from graphloom.sources import tables
 from sql_rows import sorted_rows, sql_rows
 
@@ -156,3 +157,20 @@ def test_last_ranking_equals_the_one_after_all_events(spark, small):
     for r in ranked:
         i = moments.index(r["moment"])
         assert r["previous_rank"] == (places.get((moments[i - 1], r["id"])) if i else None)
+
+
+def test_two_hop_candidates_count_every_route_once(spark, monkeypatch):
+    rng = random.Random(3)
+    links = [(rng.randrange(25), rng.choice((0, 1, rng.randrange(25)))) for _ in range(120)]  # two hubs, repeats and loops
+    monkeypatch.setattr(learning, "LISTED", 3)  # so that a hub's targets are split
+    apart = {(a, b) for a, b in links if a != b}
+    degree = Counter(v for pair in apart for v in pair)
+    middles = {}
+    for a, m in apart:
+        for b in (d for s, d in apart if s == m and d != a and (a, d) not in apart):
+            middles.setdefault((a, b), set()).add(m)
+    out, into = Counter(a for a, _ in links), Counter(b for _, b in links)
+    wanted = {(a, b): (out[a], into[b], len(via), round(sum(1 / math.log(max(degree[m], 2)) for m in via), 9)) for (a, b), via in middles.items()}
+    rows = learning.two_hop_candidates(spark.createDataFrame(links, "src bigint, dst bigint")).collect()
+    assert len(rows) == len(wanted)
+    assert {(r.src, r.dst): (r.src_out, r.dst_in, r.paths, round(r.adamic_adar, 9)) for r in rows} == wanted
