@@ -250,3 +250,14 @@ def test_shuffled_joins_give_the_same_answers(spark):
         assert found.iterations == 13
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark):
+    vertices = spark.range(20).select("id")
+    edges = vertices.select(F.col("id").alias("src"), F.expr("explode(array((id + 1) % 20, (id + 1) % 20, 0, 99))").alias("dst"))
+    with ranking.edge_shares(Graph(vertices, edges)) as shares:
+        got = {(r.src, r.dst): r.share for r in shares.collect()}
+        ranks = vertices.select(F.col("id").alias("src"), F.lit(1.0).alias("r")).hint("merge")
+        plan = shares.join(ranks, "src")._jdf.queryExecution().executedPlan().toString()
+    assert got[3, 4] == pytest.approx(2 / 3) and got[3, 0] == pytest.approx(1 / 3) and got[19, 0] == 1.0 and len(got) == 39
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]  # between the join and the edges
