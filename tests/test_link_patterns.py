@@ -115,6 +115,14 @@ def test_related_items_equal_brute_force(spark):
     assert most_cocited(spark.createDataFrame([], "src string, dst string")).collect() == []
 
 
+def test_items_on_several_long_lists_equal_brute_force(spark):
+    pick = random.Random(4)
+    links = [(f"list{i}", f"i{item}") for i, share in enumerate((0.9, 0.5, 0.5, 0.3, 0.3, 0.3)) for item in range(150) if pick.random() < share]
+    links += [(f"c{pick.randint(0, 90)}", f"i{pick.randint(0, 149)}") for _ in range(120)]
+    got = most_cocited(spark.createDataFrame(links, "src string, dst string")).collect()
+    assert sorted((r["id"], r["rank"], r["related"], round(r["similarity"], 6)) for r in got) == related(links)
+
+
 def test_related_articles_equal_brute_force(spark, small):
     got = wiki_structure.related_articles(spark, small).collect()
     assert sorted((r["id"], r["rank"], r["related"], round(r["similarity"], 6)) for r in got) == related(brute.wiki(small)[1])
