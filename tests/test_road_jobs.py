@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import brute
 from graphloom import storage
+from graphloom.graph import Graph
 from graphloom.operators import paths
-from graphloom.operators.coverage import best_sites
+from graphloom.operators.coverage import best_sites, within_reach
 from graphloom.plans import roads
 from graphloom.sources import tables
 
@@ -39,6 +40,27 @@ def test_no_site_without_worth(spark):
     assert [tuple(r) for r in best_sites(served, worth, 3).collect()] == [(1, 1, 5, 5)]
 
 
+def test_sites_around_a_busy_junction_are_not_paired(spark):
+    around = range(1, 201)
+    roads_there = [(i, 0, 10 * (i % 7)) for i in around] + [(0, i, 10 * (i % 5)) for i in around] + [(i, i + 1000, 5) for i in around]
+    places = spark.createDataFrame([(0,)] + [(i,) for i in around] + [(i + 1000,) for i in around], "id long")
+    graph = Graph(places, spark.createDataFrame(roads_there, "src long, dst long, weight long"))
+    found, out = within_reach(graph, 30), defaultdict(list)
+    for src, dst, length in roads_there:
+        out[src].append((dst, length))
+    left, want = {i: i % 13 for i in (0, *around, *(i + 1000 for i in around))}, []
+    serves = {i: {v for v, cost in brute.dijkstra(out, i).items() if cost <= 30} for i in left}
+    assert found.near.count() + found.beyond.count() < 2000 < 10_000 < sum(map(len, serves.values()))
+    assert sorted(map(tuple, found.served(places.withColumnRenamed("id", "site")).collect())) == sorted((i, v) for i in serves for v in serves[i])
+    worth = places.select("id", (F.col("id") % 13).alias("worth"))
+    for rank in (1, 2):
+        gains = {site: sum(left[i] for i in ids) for site, ids in serves.items()}
+        best = min(gains, key=lambda site: (-gains[site], site))
+        want.append((rank, best, gains[best], gains[best] + (want[-1][3] if want else 0)))
+        left |= dict.fromkeys(serves[best], 0)
+    assert [tuple(r) for r in best_sites(found, worth, 2).collect()] == want
+
+
 def test_a_stopped_route_job_resumes_its_rounds(spark, small, monkeypatch):
     whole = sorted(map(str, roads.road_route_job(spark, small).collect()))
     work, save, saved = storage.new_work_dir(spark, "stopped-routes"), storage.RoundStore.save, []
